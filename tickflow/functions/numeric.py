@@ -37,6 +37,8 @@ from pyspark.sql import functions as F
 _SPLIT = 134217729.0
 # Largest magnitude of x * 10**places that is rounded exactly.
 _LIMIT = 4.0e18
+# Low 31 bits of a whole part.
+_LOW_MASK = (1 << 31) - 1
 
 _counter = itertools.count()
 
@@ -80,42 +82,52 @@ class ExactMean:
 
     @property
     def helpers(self) -> list[str]:
-        return [self.col(k) for k in ("whole", "frac", "err", "valid")]
+        return [self.col(k) for k in ("hi", "lo", "whole", "frac", "err", "valid")]
 
 
 def add_mean_inputs(df: DataFrame, means: list[ExactMean]) -> DataFrame:
-    """Add the per-row exact parts of each mean's source column."""
+    """Add the per-row exact parts of each mean's source column.
+
+    The whole part is a bigint split into high and low halves (``N = hi * 2**31
+    + lo``), so the per-row work and the sums stay in fast 64-bit arithmetic;
+    sums of halves cannot overflow below 2**31 values per group.
+    """
     stage1, stage2, stage3, stage4 = {}, {}, {}, {}
     for m in means:
         scale = 10 ** m.places
         if m.integral:
-            v = m.source.cast("decimal(20,0)")
-            stage4[m.col("whole")] = v * F.lit(scale).cast("decimal(20,0)")
-            stage4[m.col("frac")] = F.when(v.isNotNull(), F.lit(0.0))
-            stage4[m.col("err")] = F.when(v.isNotNull(), F.lit(0.0))
-            stage4[m.col("valid")] = F.when(v.isNotNull(), F.lit(1))
+            v = m.source.cast("long")
+            ok = v.isNotNull()
+            stage1[m.col("n")] = v if m.places == 0 else v * F.lit(scale)
+            stage4[m.col("frac")] = F.when(ok, F.lit(0.0))
+            stage4[m.col("err")] = F.when(ok, F.lit(0.0))
+            stage4[m.col("valid")] = F.when(ok, F.lit(1))
+            stage4[m.col("hi")] = F.shiftright(F.col(m.col("n")), 31)
+            stage4[m.col("lo")] = F.col(m.col("n")).bitwiseAND(F.lit(_LOW_MASK))
             continue
         x, p, ok = m.col("x"), m.col("p"), m.col("ok")
         stage1[x] = m.source.cast("double")
         stage2[p] = F.col(x) * F.lit(float(scale))
         stage2[m.col("c")] = F.col(x) * F.lit(_SPLIT)
         stage3[ok] = finite(F.col(x)) & (F.abs(F.col(p)) < F.lit(_LIMIT))
-        stage3[m.col("n")] = F.round(F.col(p))
+        stage3[m.col("r")] = F.rint(F.col(p))
         stage3[m.col("ah")] = F.col(m.col("c")) - (F.col(m.col("c")) - F.col(x))
         bh, bl = _split_const(float(scale))
         ah = F.col(m.col("ah"))
         al = F.col(x) - ah
         err = ((ah * F.lit(bh) - F.col(p)) + ah * F.lit(bl) + al * F.lit(bh)) + al * F.lit(bl)
         okc = F.col(ok)
-        stage4[m.col("whole")] = F.when(okc, F.col(m.col("n")).cast("decimal(20,0)"))
-        stage4[m.col("frac")] = F.when(okc, F.col(p) - F.col(m.col("n")))
+        n_long = F.when(okc, F.col(m.col("r")).cast("long"))
+        stage4[m.col("hi")] = F.shiftright(n_long, 31)
+        stage4[m.col("lo")] = n_long.bitwiseAND(F.lit(_LOW_MASK))
+        stage4[m.col("frac")] = F.when(okc, F.col(p) - F.col(m.col("r")))
         stage4[m.col("err")] = F.when(okc, err)
         stage4[m.col("valid")] = F.when(okc, F.lit(1))
     out = df
     for stage in (stage1, stage2, stage3, stage4):
         if stage:
             out = out.withColumns(stage)
-    scratch = [c for m in means if not m.integral for c in (m.col("x"), m.col("p"), m.col("c"), m.col("ok"), m.col("n"), m.col("ah"))]
+    scratch = [m.col(k) for m in means for k in (("x", "p", "c", "ok", "r", "ah") if not m.integral else ("n",))]
     return out.drop(*scratch)
 
 
@@ -124,7 +136,8 @@ def mean_partials(means: list[ExactMean]) -> list[Column]:
     aggs = []
     for m in means:
         aggs += [
-            F.sum(m.col("whole")).alias(m.col("whole")),
+            F.sum(m.col("hi")).alias(m.col("hi")),
+            F.sum(m.col("lo")).alias(m.col("lo")),
             F.sum(m.col("frac")).alias(m.col("frac")),
             F.sum(m.col("err")).alias(m.col("err")),
             F.count(m.col("valid")).alias(m.col("valid")),
@@ -132,44 +145,80 @@ def mean_partials(means: list[ExactMean]) -> list[Column]:
     return aggs
 
 
-def _finish(df: DataFrame, specs: list[tuple[str, str, str, str, str, int]]) -> DataFrame:
-    """Round ``(whole + frac + err) / count`` for each spec into column ``out``.
+def _scaled_double(k: Column, places: int) -> Column:
+    """The double nearest to the decimal ``k / 10**places`` for a whole ``k``.
+
+    Below 2**53 both ``k`` and the power of ten are exact doubles and IEEE
+    division rounds correctly; larger ``k`` divide as decimals first.
+    """
+    m = 10 ** places
+    exact = F.abs(k) < F.lit(1 << 53)
+    return (F.when(exact, k.cast("double") / F.lit(float(m)))
+            .otherwise((k.cast("decimal(38,0)") / F.lit(m).cast("decimal(20,0)")).cast("double")))
+
+
+def _finish(df: DataFrame, specs: list[tuple[str, str, str, str, str, str, int]]) -> DataFrame:
+    """Round ``(hi * 2**31 + lo + frac + err) / count`` for each spec into ``out``.
+
+    A spec is ``(out, hi, lo, frac, err, count, places)``: ``hi`` and ``lo`` the
+    summed halves of the scaled whole parts, ``frac`` and ``err`` double sums,
+    ``count`` the number of values. The result is the double nearest to the
+    rounded decimal, or null when the count is 0 or null.
 
-    A spec is ``(out, whole, frac, err, count, places)``: ``whole`` an exact
-    decimal sum of scaled values, ``frac`` and ``err`` double sums, ``count``
-    the number of values. The result is the double nearest to the rounded
-    decimal, or null when the count is 0 or null.
+    Integer steps run in 64-bit arithmetic when the sums are small enough
+    (always, short of about 2**59 in scaled units); larger sums take the same
+    steps in 38-digit decimals, evaluated only for those groups.
     """
-    st = [dict() for _ in range(8)]
+    pre: list[dict[str, Column]] = [dict() for _ in range(2)]
+    stages: list[dict[str, Column]] = [dict() for _ in range(9)]
     scratch: list[str] = []
     finals: dict[str, Column] = {}
-    for out, whole, frac, err, count, places in specs:
-        t = {k: _tmp(k) for k in ("r1", "a1", "b1", "sg", "a2", "c1", "c2", "n", "i", "q", "r", "adj")}
+    for out, hi, lo, frac_in, err_in, count, places in specs:
+        t = {k: _tmp(k) for k in ("s", "bb", "tt", "r1", "n", "safe", "b1", "aL", "aD", "sg", "c1", "c2",
+                                  "iL", "iD", "qL", "qD", "r", "adj")}
         scratch += list(t.values())
-        st[0][t["r1"]] = F.round(F.col(frac))
-        st[0][t["n"]] = F.col(count).cast("long")
-        st[1][t["a1"]] = F.col(whole).cast("decimal(38,0)") + F.col(t["r1"]).cast("decimal(20,0)")
-        st[1][t["b1"]] = F.col(frac) - F.col(t["r1"])
+        # error-free sum (Knuth): frac_in + err_in = s + tt exactly, |tt| <= ulp(s) / 2
+        pre[0][t["s"]] = F.col(frac_in) + F.col(err_in)
+        pre[1][t["bb"]] = F.col(t["s"]) - F.col(frac_in)
+        frac, err = t["s"], t["tt"]
+        st0, st1, st2, st3, st4, st5, st6, st7, st8 = stages
+        st0[t["tt"]] = ((F.col(frac_in) - (F.col(t["s"]) - F.col(t["bb"]))) + (F.col(err_in) - F.col(t["bb"])))
+        st0[t["r1"]] = F.rint(F.col(t["s"]))
+        st0[t["n"]] = F.col(count).cast("long")
+        st0[t["safe"]] = ((F.abs(F.col(hi)) < F.lit(1 << 28)) & (F.abs(F.col(lo)) < F.lit(1 << 59))
+                          & (F.abs(F.rint(F.col(t["s"]))) < F.lit(float(1 << 52))))
+        safe = F.col(t["safe"])
+        st1[t["b1"]] = F.col(frac) - F.col(t["r1"])
+        st1[t["aL"]] = F.when(safe, F.col(hi) * F.lit(1 << 31) + F.col(lo) + F.col(t["r1"]).cast("long"))
+        st1[t["aD"]] = F.when(~safe, F.col(hi).cast("decimal(38,0)") * F.lit(1 << 31).cast("decimal(20,0)")
+                              + F.col(lo).cast("decimal(20,0)") + F.col(t["r1"]).cast("decimal(20,0)"))
+        aL, aD = F.col(t["aL"]), F.col(t["aD"])
         tail = F.col(t["b1"]) + F.col(err)
-        a1 = F.col(t["a1"])
-        st[2][t["sg"]] = (F.when(a1 > 0, F.lit(1)).when(a1 < 0, F.lit(-1))
-                          .when(tail > 0, F.lit(1)).when(tail < 0, F.lit(-1)).otherwise(F.lit(0)))
+        st2[t["sg"]] = (F.when(safe & (aL > 0), F.lit(1)).when(safe & (aL < 0), F.lit(-1))
+                        .when(~safe & (aD > 0), F.lit(1)).when(~safe & (aD < 0), F.lit(-1))
+                        .when(tail > 0, F.lit(1)).when(tail < 0, F.lit(-1)).otherwise(F.lit(0)))
         sg = F.col(t["sg"])
-        st[3][t["a2"]] = a1 * sg.cast("decimal(1,0)")
-        st[3][t["c1"]] = F.col(t["b1"]) * sg * F.lit(2.0)
-        st[3][t["c2"]] = F.col(err) * sg * F.lit(2.0)
         n = F.col(t["n"])
-        st[4][t["i"]] = (F.col(t["a2"]) * F.lit(2) + n.cast("decimal(20,0)")).cast("decimal(38,0)")
-        st[5][t["q"]] = F.call_function("div", F.col(t["i"]), (n * F.lit(2)).cast("decimal(20,0)")).cast("decimal(38,0)")
-        st[6][t["r"]] = (F.col(t["i"]) - F.col(t["q"]) * (n * F.lit(2)).cast("decimal(20,0)")).cast("double")
+        st3[t["c1"]] = F.col(t["b1"]) * sg * F.lit(2.0)
+        st3[t["c2"]] = F.col(err) * sg * F.lit(2.0)
+        st3[t["iL"]] = F.when(safe, aL * sg * F.lit(2) + n)
+        st3[t["iD"]] = F.when(~safe, (aD * sg.cast("decimal(1,0)") * F.lit(2) + n.cast("decimal(20,0)"))
+                              .cast("decimal(38,0)"))
+        st4[t["qL"]] = F.when(safe, F.call_function("div", F.col(t["iL"]), n * F.lit(2)))
+        st4[t["qD"]] = F.when(~safe, F.call_function("div", F.col(t["iD"]), (n * F.lit(2)).cast("decimal(20,0)"))
+                              .cast("decimal(38,0)"))
+        st5[t["r"]] = F.when(safe, (F.col(t["iL"]) - F.col(t["qL"]) * n * F.lit(2)).cast("double")).otherwise(
+            (F.col(t["iD"]) - F.col(t["qD"]) * (n * F.lit(2)).cast("decimal(20,0)")).cast("double"))
         r, c1, c2 = F.col(t["r"]), F.col(t["c1"]), F.col(t["c2"])
         lower = ((r + c1) + c2) < F.lit(0.0)
         upper = (((r - (n * F.lit(2)).cast("double")) + c1) + c2) >= F.lit(0.0)
-        st[7][t["adj"]] = F.when(lower, F.lit(-1)).when(upper, F.lit(1)).otherwise(F.lit(0))
-        k = (F.col(t["q"]) + F.col(t["adj"]).cast("decimal(1,0)")) * sg.cast("decimal(1,0)")
-        finals[out] = F.when(n > 0, k.cast("double") / F.lit(float(10 ** places)))
+        st6[t["adj"]] = F.when(lower, F.lit(-1)).when(upper, F.lit(1)).otherwise(F.lit(0))
+        adj = F.col(t["adj"])
+        k = F.when(safe, ((F.col(t["qL"]) + adj) * sg).cast("decimal(38,0)")).otherwise(
+            (F.col(t["qD"]) + adj.cast("decimal(1,0)")) * sg.cast("decimal(1,0)"))
+        finals[out] = F.when(n > 0, _scaled_double(k, places))
     outdf = df
-    for stage in st:
+    for stage in pre + stages:
         if stage:
             outdf = outdf.withColumns(stage)
     return outdf.withColumns(finals).drop(*scratch)
@@ -177,7 +226,8 @@ def _finish(df: DataFrame, specs: list[tuple[str, str, str, str, str, int]]) ->
 
 def finish_means(df: DataFrame, means: list[ExactMean]) -> DataFrame:
     """Turn the aggregated parts of each mean into its rounded value."""
-    specs = [(m.name, m.col("whole"), m.col("frac"), m.col("err"), m.col("valid"), m.places) for m in means]
+    specs = [(m.name, m.col("hi"), m.col("lo"), m.col("frac"), m.col("err"), m.col("valid"), m.places)
+             for m in means]
     out = _finish(df, specs)
     return out.drop(*[h for m in means for h in m.helpers])
 
@@ -187,14 +237,44 @@ def round_columns(df: DataFrame, targets: dict[str, tuple[Column, int]]) -> Data
 
     ``targets`` maps an output name to ``(double column, places)``; e.g.
     ``{"price": (col("last_price"), 2)}`` turns 2.675 into 2.67 and 0.125 into
-    0.13. Null, NaN and infinite values give null.
+    0.13. Null, NaN and infinite values give null. For one value the decision
+    needs no division: with ``x * m = N + f + e`` (``N`` a bigint), the result
+    is ``N``, ``N - 1`` or ``N + 1`` by the exact signs of ``f + e`` and
+    ``f + e -+ 1/2``, computed in 64-bit arithmetic.
     """
     means = [ExactMean(f"r{next(_counter)}", src, places) for src, places in targets.values()]
     out = add_mean_inputs(df, means)
-    specs = [(name, m.col("whole"), m.col("frac"), m.col("err"), m.col("valid"), m.places)
-             for name, m in zip(targets.keys(), means)]
-    out = _finish(out, specs)
-    return out.drop(*[h for m in means for h in m.helpers])
+    stages: list[dict[str, Column]] = [dict() for _ in range(5)]
+    finals = {}
+    scratch = []
+    for name, m in zip(targets.keys(), means):
+        t = {k: _tmp(k) for k in ("s", "bb", "tt", "n", "g", "sg")}
+        scratch += list(t.values())
+        f, e = F.col(m.col("frac")), F.col(m.col("err"))
+        # error-free sum f + e = s + tt, then move the whole part of s into N
+        stages[0][t["s"]] = f + e
+        stages[1][t["bb"]] = F.col(t["s"]) - f
+        stages[2][t["tt"]] = (f - (F.col(t["s"]) - F.col(t["bb"]))) + (e - F.col(t["bb"]))
+        stages[2][t["n"]] = (F.col(m.col("hi")) * F.lit(1 << 31) + F.col(m.col("lo"))
+                             + F.rint(F.col(t["s"])).cast("long"))
+        stages[3][t["g"]] = F.col(t["s"]) - F.rint(F.col(t["s"]))
+        # the exact value is N + g + tt with |g| <= 1/2 and tt tiny: its sign
+        n, g, h = F.col(t["n"]), F.col(t["g"]), F.col(t["tt"])
+        tail = g + h
+        stages[4][t["sg"]] = (F.when(n > 0, F.lit(1)).when(n < 0, F.lit(-1))
+                              .when(tail > 0, F.lit(1)).when(tail < 0, F.lit(-1)).otherwise(F.lit(0)))
+        sg = F.col(t["sg"])
+        # on |N| + s*g + s*tt: up when s*g + s*tt >= 1/2, down when < -1/2;
+        # both differences are exact (Sterbenz), so the signs are exact.
+        gs, hs = g * sg, h * sg
+        up = ((gs - F.lit(0.5)) + hs) >= F.lit(0.0)
+        down = ((gs + F.lit(0.5)) + hs) < F.lit(0.0)
+        k = (F.abs(n) + F.when(up, F.lit(1)).when(down, F.lit(-1)).otherwise(F.lit(0))) * sg
+        finals[name] = F.when(F.col(m.col("valid")).isNotNull(), _scaled_double(k, m.places))
+    for stage in stages:
+        out = out.withColumns(stage)
+    out = out.withColumns(finals)
+    return out.drop(*scratch, *[h for m in means for h in m.helpers if h in out.columns])
 
 
 def exact_mean_aggregate(df: DataFrame, keys: list[Column | str], means: list[ExactMean],

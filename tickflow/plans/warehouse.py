@@ -29,6 +29,21 @@ def _typed(df: DataFrame, schema) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer tasks than the cluster has cores.
+
+    A table stored as one large row group scans in a single task, which then
+    parses and pre-aggregates alone. Such an input is redistributed round-robin
+    over the default parallelism; an input that already has enough splits (any
+    large table) is left as it is, so nothing extra is shuffled at scale.
+    Filters and column pruning still reach the scan below the exchange.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 @dataclass
 class Warehouse:
     spark: SparkSession
@@ -41,13 +56,13 @@ class Warehouse:
         return table_path(self.root, name)
 
     def envelopes(self) -> DataFrame:
-        return _typed(self.spark.read.parquet(self.path("tick_envelopes")), ENVELOPE)
+        return spread(_typed(self.spark.read.parquet(self.path("tick_envelopes")), ENVELOPE))
 
     def quotes(self) -> DataFrame:
-        return _typed(self.spark.read.parquet(self.path("quote_polls")), QUOTE)
+        return spread(_typed(self.spark.read.parquet(self.path("quote_polls")), QUOTE))
 
     def metrics(self) -> DataFrame:
-        return read_metrics(self.spark, self.path("stock_metrics"))
+        return spread(read_metrics(self.spark, self.path("stock_metrics")))
 
     def universe(self) -> DataFrame:
         return _typed(self.spark.read.parquet(self.path("symbol_universe")), SYMBOL_UNIVERSE)
