@@ -6,6 +6,7 @@ import json
 import math
 from collections import defaultdict
 from datetime import datetime, timezone
+from decimal import Decimal
 from fractions import Fraction
 
 import pytest
@@ -67,7 +68,7 @@ def test_minute_bars_match_python(spark, small):
     assert len(bars) == len(groups)
 
     def mean(values, places):
-        vals = [Fraction(v) for v in values if v is not None and v == v]
+        vals = [Fraction(Decimal(repr(v))) for v in values if v is not None and v == v]
         return rounded(sum(vals) / len(vals), places) if vals else None
 
     for b in bars:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from datetime import datetime, timedelta
+from decimal import Decimal
 from fractions import Fraction
 
 from pyspark.sql import functions as F
@@ -54,8 +55,8 @@ def test_daily_mart_matches_brute_force(spark):
     assert len(mart) == len(groups)
     for row in mart:
         g = groups[(row.symbol, row.trade_date)]
-        prices = [Fraction(r[2]) for r in g if r[2] == r[2]]
-        changes = [Fraction(r[4]) for r in g if r[4] is not None]
+        prices = [Fraction(Decimal(repr(r[2]))) for r in g if r[2] == r[2]]
+        changes = [Fraction(Decimal(repr(r[4]))) for r in g if r[4] is not None]
         volumes = [r[5] for r in g if r[5] is not None]
         assert row.avg_price == (rounded(sum(prices) / len(prices), 2) if prices else None)
         assert row.high_price == (rounded(max(prices), 2) if prices else None)

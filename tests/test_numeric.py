@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 from collections import defaultdict
+from decimal import Decimal
 from fractions import Fraction
 
 from pyspark.sql import functions as F
@@ -38,7 +39,13 @@ def test_single_values_match_fractions(spark):
                 assert got == reference_round(Fraction(row.x), places), (row.x, places)
 
 
-def test_means_match_fractions(spark):
+def decimal_text_mean(values, places):
+    """Reference: exact mean of the values' decimal text, rounded half away from zero."""
+    total = sum(Fraction(Decimal(repr(v))) for v in values)
+    return reference_round(total / len(values), places)
+
+
+def test_means_match_decimal_text(spark):
     rng = random.Random(11)
     rows = []
     for g in range(1500):
@@ -53,16 +60,22 @@ def test_means_match_fractions(spark):
     xs, vs = defaultdict(list), defaultdict(list)
     for g, x, v in rows:
         if x is not None:
-            xs[g].append(Fraction(x))
+            xs[g].append(x)
             vs[g].append(v)
     for g, row in got.items():
-        mean = sum(xs[g]) / len(xs[g])
-        assert row.m2 == reference_round(mean, 2)
-        assert row.m4 == reference_round(mean, 4)
+        assert row.m2 == decimal_text_mean(xs[g], 2)
+        assert row.m4 == decimal_text_mean(xs[g], 4)
         assert row.mv == reference_round(Fraction(sum(vs[g]), len(vs[g])), 0)
 
 
-def test_huge_sums_use_exact_decimals(spark):
+def test_mean_of_cent_prices_is_the_decimal_mean(spark):
+    # 1.13 and 1.14 are stored slightly below their text; their text mean 1.135 rounds up
+    df = spark.createDataFrame([(1, 1.13), (1, 1.14), (2, 2.67), (2, 2.68)], "g int, x double")
+    got = {r.g: r.m for r in exact_mean_aggregate(df, ["g"], [ExactMean("m", F.col("x"), 2)]).collect()}
+    assert got == {1: 1.14, 2: 2.68}
+
+
+def test_huge_sums_stay_exact(spark):
     rng = random.Random(3)
     rows = [(g, rng.choice([1, -1]) * rng.randint(10 ** 17, 4 * 10 ** 18)) for g in range(100) for _ in range(3)]
     df = spark.createDataFrame(rows, "g int, v long")

@@ -8,6 +8,7 @@ from tickflow.functions.numeric import (
     mean_partials,
     nan_to_null,
     round_columns,
+    round_decimal_text,
 )
 from tickflow.functions.text import (
     gate_key,
@@ -21,6 +22,6 @@ from tickflow.functions.text import (
 
 __all__ = [
     "ExactMean", "add_mean_inputs", "exact_mean_aggregate", "finish_means", "mean_partials",
-    "nan_to_null", "round_columns", "iso_text", "partition_key", "raw_key", "processed_key",
+    "nan_to_null", "round_columns", "round_decimal_text", "iso_text", "partition_key", "raw_key", "processed_key",
     "suite_key", "gate_key", "to_json_records",
 ]

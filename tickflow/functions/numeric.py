@@ -1,28 +1,27 @@
-"""Exact decimal rounding of doubles and of means, in built-in expressions.
-
-Spark's ``round`` and its double-to-decimal cast both work on the shortest
-decimal text of a double, so ``round(2.675, 2)`` gives 2.68 although the
-stored double is 2.67499999999999982236431605997495353221893310546875. The
-jobs here round half away from zero on the *exact* value of the double, and
-means are exact means of those values.
-
-The trick is an error-free product (Dekker's algorithm): for a double ``x``
-and a power of ten ``m``, ``x * m`` equals ``p + e`` exactly, where ``p`` is
-the rounded double product and ``e`` its rounding error, both doubles.
-Splitting ``p`` into a whole number ``N`` and a remainder ``f`` gives
-``x * m = N + f + e`` with ``N`` integral, ``|f| <= 0.5`` and ``e`` tiny. Sums
-of ``N`` are exact in decimal arithmetic, sums of ``f`` and ``e`` are ordinary
-double sums, and the final "which side of the half" decision is taken with
-comparisons whose signs are exact. The sums are plain ``sum`` aggregates, so
-partial (map-side) aggregation and streaming state work as for any ``avg``.
-
-The steps are applied as a chain of projections rather than one nested
-expression: each intermediate is referenced several times, and Catalyst keeps
-such non-trivial intermediates in their own projection (computed once, fused
-by whole-stage codegen) instead of inlining copies of them.
-
-A value is rounded exactly when ``|x| * 10**places < 4e18``; larger values and
-non-finite ones are treated as missing (NaN counts as null).
+"""Exact rounding, half away from zero, of doubles and of means.
+
+Two notions of "exact" are used, each where it belongs:
+
+* A single double is rounded on its exact binary value
+  (:func:`round_columns`): 2.675 is stored as 2.67499999999999982236431605997495353221893310546875
+  and rounds to 2.67, while 0.125 is exact and rounds to 0.13. Spark's
+  ``round`` works on the shortest decimal text instead (2.675 -> 2.68), so the
+  rounding is built from an error-free product (Dekker's algorithm): for a
+  power of ten ``m``, ``x * m`` equals ``p + e`` exactly with ``p`` the rounded
+  product and ``e`` its error, both doubles; with ``N = rint(p)`` the exact
+  value is ``N + (p - N) + e`` and the rounding direction follows from signs
+  that are computed exactly. Everything is 64-bit arithmetic in generated code.
+
+* A mean (:class:`ExactMean`) is the exact mean of the values as written,
+  the decimal text of each double (``Double.toString``), e.g. the mean of
+  1.13 and 1.14 is exactly 1.135 and rounds to 1.14. Values are cast to
+  ``decimal(38,10)`` (NaN and infinities become null), summed exactly, and
+  the mean is rounded with an integral division, ``(2|S| + n) div 2n``. The
+  aggregate is a plain ``sum`` and ``count``, so partial (map-side)
+  aggregation and streaming state work as for any ``avg``.
+
+A single value is rounded exactly when ``|x| * 10**places < 4e18``; larger and
+non-finite values are treated as missing.
 """
 
 from __future__ import annotations
@@ -65,11 +64,11 @@ def _split_const(b: float) -> tuple[float, float]:
 
 @dataclass(frozen=True)
 class ExactMean:
-    """An exact mean of ``source``, rounded half away from zero to ``places``.
+    """The exact mean of ``source``, rounded half away from zero to ``places``.
 
-    ``integral`` marks a bigint input, whose scaled value is exact without the
-    product trick. Use with :func:`add_mean_inputs`, :func:`mean_partials` and
-    :func:`finish_means`.
+    ``integral`` marks a bigint input. Use with :func:`add_mean_inputs`,
+    :func:`mean_partials` and :func:`finish_means`, or all three at once with
+    :func:`exact_mean_aggregate`.
     """
 
     name: str
@@ -82,69 +81,98 @@ class ExactMean:
 
     @property
     def helpers(self) -> list[str]:
-        return [self.col(k) for k in ("hi", "lo", "whole", "frac", "err", "valid")]
+        return [self.col(k) for k in ("v", "sum", "n")]
 
 
-def add_mean_inputs(df: DataFrame, means: list[ExactMean]) -> DataFrame:
-    """Add the per-row exact parts of each mean's source column.
+# Decimal type of a mean's input values: 18 integer and 10 fraction digits.
+MEAN_INPUT = "decimal(28,10)"
+# Sums are carried with 20 integer digits, which keeps every later step
+# within Spark's 38-digit decimals without any loss of scale.
+_SUM_DIGITS = 30
 
-    The whole part is a bigint split into high and low halves (``N = hi * 2**31
-    + lo``), so the per-row work and the sums stay in fast 64-bit arithmetic;
-    sums of halves cannot overflow below 2**31 values per group.
-    """
-    stage1, stage2, stage3, stage4 = {}, {}, {}, {}
+
+def add_mean_inputs(df: DataFrame, means: list[ExactMean]) -> DataFrame:
+    """Add each mean's input as an exact decimal; NaN and infinities become null."""
+    cols = {}
     for m in means:
-        scale = 10 ** m.places
         if m.integral:
-            v = m.source.cast("long")
-            ok = v.isNotNull()
-            stage1[m.col("n")] = v if m.places == 0 else v * F.lit(scale)
-            stage4[m.col("frac")] = F.when(ok, F.lit(0.0))
-            stage4[m.col("err")] = F.when(ok, F.lit(0.0))
-            stage4[m.col("valid")] = F.when(ok, F.lit(1))
-            stage4[m.col("hi")] = F.shiftright(F.col(m.col("n")), 31)
-            stage4[m.col("lo")] = F.col(m.col("n")).bitwiseAND(F.lit(_LOW_MASK))
-            continue
-        x, p, ok = m.col("x"), m.col("p"), m.col("ok")
-        stage1[x] = m.source.cast("double")
-        stage2[p] = F.col(x) * F.lit(float(scale))
-        stage2[m.col("c")] = F.col(x) * F.lit(_SPLIT)
-        stage3[ok] = finite(F.col(x)) & (F.abs(F.col(p)) < F.lit(_LIMIT))
-        stage3[m.col("r")] = F.rint(F.col(p))
-        stage3[m.col("ah")] = F.col(m.col("c")) - (F.col(m.col("c")) - F.col(x))
-        bh, bl = _split_const(float(scale))
-        ah = F.col(m.col("ah"))
-        al = F.col(x) - ah
-        err = ((ah * F.lit(bh) - F.col(p)) + ah * F.lit(bl) + al * F.lit(bh)) + al * F.lit(bl)
-        okc = F.col(ok)
-        n_long = F.when(okc, F.col(m.col("r")).cast("long"))
-        stage4[m.col("hi")] = F.shiftright(n_long, 31)
-        stage4[m.col("lo")] = n_long.bitwiseAND(F.lit(_LOW_MASK))
-        stage4[m.col("frac")] = F.when(okc, F.col(p) - F.col(m.col("r")))
-        stage4[m.col("err")] = F.when(okc, err)
-        stage4[m.col("valid")] = F.when(okc, F.lit(1))
-    out = df
-    for stage in (stage1, stage2, stage3, stage4):
-        if stage:
-            out = out.withColumns(stage)
-    scratch = [m.col(k) for m in means for k in (("x", "p", "c", "ok", "r", "ah") if not m.integral else ("n",))]
-    return out.drop(*scratch)
+            cols[m.col("v")] = m.source.cast("decimal(28,0)")
+        else:
+            x = m.source.cast("double")
+            cols[m.col("v")] = F.when(finite(x), x.try_cast(MEAN_INPUT))
+    return df.withColumns(cols)
 
 
 def mean_partials(means: list[ExactMean]) -> list[Column]:
-    """Mergeable aggregate columns of each mean (sums and a count)."""
+    """Mergeable aggregate columns of each mean: an exact sum and a count."""
     aggs = []
     for m in means:
-        aggs += [
-            F.sum(m.col("hi")).alias(m.col("hi")),
-            F.sum(m.col("lo")).alias(m.col("lo")),
-            F.sum(m.col("frac")).alias(m.col("frac")),
-            F.sum(m.col("err")).alias(m.col("err")),
-            F.count(m.col("valid")).alias(m.col("valid")),
-        ]
+        aggs += [F.sum(m.col("v")).alias(m.col("sum")), F.count(m.col("v")).alias(m.col("n"))]
     return aggs
 
 
+def rounded_mean(total: Column, count: Column, places: int, scale: int = 10) -> Column:
+    """``total / count`` rounded half away from zero to ``places``, exactly.
+
+    ``total`` is an exact decimal sum with ``scale`` fraction digits. With
+    ``u = count / 10**places`` the result is
+    ``sign(total) * ((2|total| + u) div 2u) / 10**places``; ``div`` divides
+    decimals exactly to an integer. Null when the count is 0.
+    """
+    t = F.abs(total.cast(f"decimal({_SUM_DIGITS},{scale})"))
+    unit = count.cast("decimal(20,0)") / F.lit(10 ** places).cast("decimal(10,0)")
+    k = F.call_function("div", t + t + unit, unit + unit) * F.signum(total).cast("long")
+    return F.when(count > 0, _scaled_double(k, places))
+
+
+def finish_means(df: DataFrame, means: list[ExactMean]) -> DataFrame:
+    """Turn the aggregated sum and count of each mean into its rounded value."""
+    out = df.withColumns({m.name: rounded_mean(F.col(m.col("sum")), F.col(m.col("n")), m.places,
+                                               0 if m.integral else 10) for m in means})
+    return out.drop(*[h for m in means for h in m.helpers])
+
+
+def exact_mean_aggregate(df: DataFrame, keys: list[Column | str], means: list[ExactMean],
+                         others: list[Column] | None = None) -> DataFrame:
+    """``groupBy(keys)`` with exact rounded means plus any other aggregates."""
+    prepared = add_mean_inputs(df, means)
+    agg = prepared.groupBy(*keys).agg(*mean_partials(means), *(others or []))
+    return finish_means(agg, means)
+
+
+def round_decimal_text(x: Column, places: int) -> Column:
+    """Round a double's decimal text half away from zero, as the means do.
+
+    For a stored value that is already a cent amount this is the value itself;
+    it keeps extremes (highs and lows) consistent with the means beside them.
+    """
+    v = F.when(finite(x.cast("double")), x.cast("double").try_cast(MEAN_INPUT))
+    return F.round(v, places).cast("double")
+
+
+def _binary_parts(df: DataFrame, src: Column, places: int, prefix: str) -> DataFrame:
+    """Per-row ``hi``, ``lo``, ``frac``, ``err`` with ``src * 10**places = hi * 2**31 + lo + frac + err``."""
+    scale = float(10 ** places)
+    x, p, c, ok, r, ah = (f"{prefix}_{k}" for k in ("x", "p", "c", "ok", "r", "ah"))
+    bh, bl = _split_const(scale)
+    out = df.withColumn(x, src.cast("double"))
+    out = out.withColumns({p: F.col(x) * F.lit(scale), c: F.col(x) * F.lit(_SPLIT)})
+    out = out.withColumns({
+        ok: finite(F.col(x)) & (F.abs(F.col(p)) < F.lit(_LIMIT)),
+        r: F.rint(F.col(p)),
+        ah: F.col(c) - (F.col(c) - F.col(x)),
+    })
+    al = F.col(x) - F.col(ah)
+    err = ((F.col(ah) * F.lit(bh) - F.col(p)) + F.col(ah) * F.lit(bl) + al * F.lit(bh)) + al * F.lit(bl)
+    n_long = F.when(F.col(ok), F.col(r).cast("long"))
+    return out.withColumns({
+        f"{prefix}_hi": F.shiftright(n_long, 31),
+        f"{prefix}_lo": n_long.bitwiseAND(F.lit(_LOW_MASK)),
+        f"{prefix}_frac": F.when(F.col(ok), F.col(p) - F.col(r)),
+        f"{prefix}_err": F.when(F.col(ok), err),
+    }).drop(x, p, c, ok, r, ah)
+
+
 def _scaled_double(k: Column, places: int) -> Column:
     """The double nearest to the decimal ``k / 10**places`` for a whole ``k``.
 
@@ -157,81 +185,6 @@ def _scaled_double(k: Column, places: int) -> Column:
             .otherwise((k.cast("decimal(38,0)") / F.lit(m).cast("decimal(20,0)")).cast("double")))
 
 
-def _finish(df: DataFrame, specs: list[tuple[str, str, str, str, str, str, int]]) -> DataFrame:
-    """Round ``(hi * 2**31 + lo + frac + err) / count`` for each spec into ``out``.
-
-    A spec is ``(out, hi, lo, frac, err, count, places)``: ``hi`` and ``lo`` the
-    summed halves of the scaled whole parts, ``frac`` and ``err`` double sums,
-    ``count`` the number of values. The result is the double nearest to the
-    rounded decimal, or null when the count is 0 or null.
-
-    Integer steps run in 64-bit arithmetic when the sums are small enough
-    (always, short of about 2**59 in scaled units); larger sums take the same
-    steps in 38-digit decimals, evaluated only for those groups.
-    """
-    pre: list[dict[str, Column]] = [dict() for _ in range(2)]
-    stages: list[dict[str, Column]] = [dict() for _ in range(9)]
-    scratch: list[str] = []
-    finals: dict[str, Column] = {}
-    for out, hi, lo, frac_in, err_in, count, places in specs:
-        t = {k: _tmp(k) for k in ("s", "bb", "tt", "r1", "n", "safe", "b1", "aL", "aD", "sg", "c1", "c2",
-                                  "iL", "iD", "qL", "qD", "r", "adj")}
-        scratch += list(t.values())
-        # error-free sum (Knuth): frac_in + err_in = s + tt exactly, |tt| <= ulp(s) / 2
-        pre[0][t["s"]] = F.col(frac_in) + F.col(err_in)
-        pre[1][t["bb"]] = F.col(t["s"]) - F.col(frac_in)
-        frac, err = t["s"], t["tt"]
-        st0, st1, st2, st3, st4, st5, st6, st7, st8 = stages
-        st0[t["tt"]] = ((F.col(frac_in) - (F.col(t["s"]) - F.col(t["bb"]))) + (F.col(err_in) - F.col(t["bb"])))
-        st0[t["r1"]] = F.rint(F.col(t["s"]))
-        st0[t["n"]] = F.col(count).cast("long")
-        st0[t["safe"]] = ((F.abs(F.col(hi)) < F.lit(1 << 28)) & (F.abs(F.col(lo)) < F.lit(1 << 59))
-                          & (F.abs(F.rint(F.col(t["s"]))) < F.lit(float(1 << 52))))
-        safe = F.col(t["safe"])
-        st1[t["b1"]] = F.col(frac) - F.col(t["r1"])
-        st1[t["aL"]] = F.when(safe, F.col(hi) * F.lit(1 << 31) + F.col(lo) + F.col(t["r1"]).cast("long"))
-        st1[t["aD"]] = F.when(~safe, F.col(hi).cast("decimal(38,0)") * F.lit(1 << 31).cast("decimal(20,0)")
-                              + F.col(lo).cast("decimal(20,0)") + F.col(t["r1"]).cast("decimal(20,0)"))
-        aL, aD = F.col(t["aL"]), F.col(t["aD"])
-        tail = F.col(t["b1"]) + F.col(err)
-        st2[t["sg"]] = (F.when(safe & (aL > 0), F.lit(1)).when(safe & (aL < 0), F.lit(-1))
-                        .when(~safe & (aD > 0), F.lit(1)).when(~safe & (aD < 0), F.lit(-1))
-                        .when(tail > 0, F.lit(1)).when(tail < 0, F.lit(-1)).otherwise(F.lit(0)))
-        sg = F.col(t["sg"])
-        n = F.col(t["n"])
-        st3[t["c1"]] = F.col(t["b1"]) * sg * F.lit(2.0)
-        st3[t["c2"]] = F.col(err) * sg * F.lit(2.0)
-        st3[t["iL"]] = F.when(safe, aL * sg * F.lit(2) + n)
-        st3[t["iD"]] = F.when(~safe, (aD * sg.cast("decimal(1,0)") * F.lit(2) + n.cast("decimal(20,0)"))
-                              .cast("decimal(38,0)"))
-        st4[t["qL"]] = F.when(safe, F.call_function("div", F.col(t["iL"]), n * F.lit(2)))
-        st4[t["qD"]] = F.when(~safe, F.call_function("div", F.col(t["iD"]), (n * F.lit(2)).cast("decimal(20,0)"))
-                              .cast("decimal(38,0)"))
-        st5[t["r"]] = F.when(safe, (F.col(t["iL"]) - F.col(t["qL"]) * n * F.lit(2)).cast("double")).otherwise(
-            (F.col(t["iD"]) - F.col(t["qD"]) * (n * F.lit(2)).cast("decimal(20,0)")).cast("double"))
-        r, c1, c2 = F.col(t["r"]), F.col(t["c1"]), F.col(t["c2"])
-        lower = ((r + c1) + c2) < F.lit(0.0)
-        upper = (((r - (n * F.lit(2)).cast("double")) + c1) + c2) >= F.lit(0.0)
-        st6[t["adj"]] = F.when(lower, F.lit(-1)).when(upper, F.lit(1)).otherwise(F.lit(0))
-        adj = F.col(t["adj"])
-        k = F.when(safe, ((F.col(t["qL"]) + adj) * sg).cast("decimal(38,0)")).otherwise(
-            (F.col(t["qD"]) + adj.cast("decimal(1,0)")) * sg.cast("decimal(1,0)"))
-        finals[out] = F.when(n > 0, _scaled_double(k, places))
-    outdf = df
-    for stage in pre + stages:
-        if stage:
-            outdf = outdf.withColumns(stage)
-    return outdf.withColumns(finals).drop(*scratch)
-
-
-def finish_means(df: DataFrame, means: list[ExactMean]) -> DataFrame:
-    """Turn the aggregated parts of each mean into its rounded value."""
-    specs = [(m.name, m.col("hi"), m.col("lo"), m.col("frac"), m.col("err"), m.col("valid"), m.places)
-             for m in means]
-    out = _finish(df, specs)
-    return out.drop(*[h for m in means for h in m.helpers])
-
-
 def round_columns(df: DataFrame, targets: dict[str, tuple[Column, int]]) -> DataFrame:
     """Add (or replace) columns rounded half away from zero on exact values.
 
@@ -242,27 +195,25 @@ def round_columns(df: DataFrame, targets: dict[str, tuple[Column, int]]) -> Data
     is ``N``, ``N - 1`` or ``N + 1`` by the exact signs of ``f + e`` and
     ``f + e -+ 1/2``, computed in 64-bit arithmetic.
     """
-    means = [ExactMean(f"r{next(_counter)}", src, places) for src, places in targets.values()]
-    out = add_mean_inputs(df, means)
-    stages: list[dict[str, Column]] = [dict() for _ in range(5)]
-    finals = {}
-    scratch = []
-    for name, m in zip(targets.keys(), means):
+    out = df
+    for name, (src, places) in targets.items():
+        prefix = _tmp("v")
+        out = _binary_parts(out, src, places, prefix)
         t = {k: _tmp(k) for k in ("s", "bb", "tt", "n", "g", "sg")}
-        scratch += list(t.values())
-        f, e = F.col(m.col("frac")), F.col(m.col("err"))
+        f, e = F.col(f"{prefix}_frac"), F.col(f"{prefix}_err")
         # error-free sum f + e = s + tt, then move the whole part of s into N
-        stages[0][t["s"]] = f + e
-        stages[1][t["bb"]] = F.col(t["s"]) - f
-        stages[2][t["tt"]] = (f - (F.col(t["s"]) - F.col(t["bb"]))) + (e - F.col(t["bb"]))
-        stages[2][t["n"]] = (F.col(m.col("hi")) * F.lit(1 << 31) + F.col(m.col("lo"))
-                             + F.rint(F.col(t["s"])).cast("long"))
-        stages[3][t["g"]] = F.col(t["s"]) - F.rint(F.col(t["s"]))
+        out = out.withColumn(t["s"], f + e)
+        out = out.withColumn(t["bb"], F.col(t["s"]) - f)
+        out = out.withColumns({
+            t["tt"]: (f - (F.col(t["s"]) - F.col(t["bb"]))) + (e - F.col(t["bb"])),
+            t["n"]: F.col(f"{prefix}_hi") * F.lit(1 << 31) + F.col(f"{prefix}_lo") + F.rint(F.col(t["s"])).cast("long"),
+            t["g"]: F.col(t["s"]) - F.rint(F.col(t["s"])),
+        })
         # the exact value is N + g + tt with |g| <= 1/2 and tt tiny: its sign
         n, g, h = F.col(t["n"]), F.col(t["g"]), F.col(t["tt"])
         tail = g + h
-        stages[4][t["sg"]] = (F.when(n > 0, F.lit(1)).when(n < 0, F.lit(-1))
-                              .when(tail > 0, F.lit(1)).when(tail < 0, F.lit(-1)).otherwise(F.lit(0)))
+        out = out.withColumn(t["sg"], F.when(n > 0, F.lit(1)).when(n < 0, F.lit(-1))
+                             .when(tail > 0, F.lit(1)).when(tail < 0, F.lit(-1)).otherwise(F.lit(0)))
         sg = F.col(t["sg"])
         # on |N| + s*g + s*tt: up when s*g + s*tt >= 1/2, down when < -1/2;
         # both differences are exact (Sterbenz), so the signs are exact.
@@ -270,16 +221,6 @@ def round_columns(df: DataFrame, targets: dict[str, tuple[Column, int]]) -> Data
         up = ((gs - F.lit(0.5)) + hs) >= F.lit(0.0)
         down = ((gs + F.lit(0.5)) + hs) < F.lit(0.0)
         k = (F.abs(n) + F.when(up, F.lit(1)).when(down, F.lit(-1)).otherwise(F.lit(0))) * sg
-        finals[name] = F.when(F.col(m.col("valid")).isNotNull(), _scaled_double(k, m.places))
-    for stage in stages:
-        out = out.withColumns(stage)
-    out = out.withColumns(finals)
-    return out.drop(*scratch, *[h for m in means for h in m.helpers if h in out.columns])
-
-
-def exact_mean_aggregate(df: DataFrame, keys: list[Column | str], means: list[ExactMean],
-                         others: list[Column] | None = None) -> DataFrame:
-    """``groupBy(keys)`` with exact rounded means plus any other aggregates."""
-    prepared = add_mean_inputs(df, means)
-    agg = prepared.groupBy(*keys).agg(*mean_partials(means), *(others or []))
-    return finish_means(agg, means)
+        out = out.withColumn(name, F.when(f.isNotNull(), _scaled_double(k, places)))
+        out = out.drop(*t.values(), *(f"{prefix}_{k}" for k in ("hi", "lo", "frac", "err")))
+    return out

@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.functions.numeric import ExactMean, exact_mean_aggregate, nan_to_null, round_columns
+from tickflow.functions.numeric import ExactMean, exact_mean_aggregate, nan_to_null, round_decimal_text
 from tickflow.functions.text import iso_text, ts_literal
 from tickflow.schemas import DAILY_FIELDS, EXPORT_FIELDS, METRICS_FIELDS
 
@@ -67,7 +67,8 @@ def symbol_daily(staged: DataFrame) -> DataFrame:
             F.max("processed_at").alias("last_updated"),
         ],
     )
-    rounded = round_columns(agg, {"high_price": (F.col("_high"), 2), "low_price": (F.col("_low"), 2)})
+    rounded = agg.withColumns({"high_price": round_decimal_text(F.col("_high"), 2),
+                               "low_price": round_decimal_text(F.col("_low"), 2)})
     return rounded.select(*DAILY_FIELDS)
 
 
