@@ -91,3 +91,21 @@ def test_nan_and_empty_groups(spark):
     df = spark.createDataFrame([(1, float("nan")), (1, 2.0), (2, float("nan")), (3, None)], "g int, x double")
     got = {r.g: r.m for r in exact_mean_aggregate(df, ["g"], [ExactMean("m", F.col("x"), 2)]).collect()}
     assert got == {1: 2.0, 2: None, 3: None}
+
+
+def test_means_outside_the_fast_path(spark):
+    rng = random.Random(21)
+    rows = []
+    for g in range(400):
+        for _ in range(rng.randint(1, 4)):
+            rows.append((g, rng.choice([round(rng.uniform(-1, 1), 7), 1e8 + rng.randint(0, 999) / 100,
+                                        round(rng.uniform(-50, 50), 2)])))
+    df = spark.createDataFrame(rows, "g int, x double")
+    got = {r.g: r for r in exact_mean_aggregate(df, ["g"], [ExactMean("m2", F.col("x"), 2),
+                                                             ExactMean("m4", F.col("x"), 4)]).collect()}
+    by = defaultdict(list)
+    for g, x in rows:
+        by[g].append(x)
+    for g, row in got.items():
+        assert row.m2 == decimal_text_mean(by[g], 2)
+        assert row.m4 == decimal_text_mean(by[g], 4)

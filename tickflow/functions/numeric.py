@@ -81,36 +81,71 @@ class ExactMean:
 
     @property
     def helpers(self) -> list[str]:
-        return [self.col(k) for k in ("v", "sum", "n")]
+        return [self.col(k) for k in ("hi", "lo", "slow", "ok", "shi", "slo", "sslow", "n")]
 
 
-# Decimal type of a mean's input values: 18 integer and 10 fraction digits.
+# Decimal type of a mean's input values outside the fast path.
 MEAN_INPUT = "decimal(28,10)"
 # Sums are carried with 20 integer digits, which keeps every later step
 # within Spark's 38-digit decimals without any loss of scale.
 _SUM_DIGITS = 30
+# Fast path: a double whose decimal text has at most 6 fraction digits and
+# whose magnitude is below 4.5e7 is exactly rint(x * 1e6) / 1e6.
+_FAST_SCALE = 1_000_000
+_FAST_LIMIT = 4.5e7
 
 
 def add_mean_inputs(df: DataFrame, means: list[ExactMean]) -> DataFrame:
-    """Add each mean's input as an exact decimal; NaN and infinities become null."""
+    """Add each mean's input in exact form; NaN and infinities become null.
+
+    Most values take the fast path: ``N = rint(x * 1e6)`` is a bigint and
+    ``N / 1e6 == x`` proves that ``N`` is the value's decimal text scaled by
+    a million (no other decimal with six fraction digits is that close to
+    ``x``). ``N`` is split into 31-bit limbs so that long sums cannot
+    overflow. Other values are cast to ``decimal(28,10)``.
+    """
     cols = {}
     for m in means:
         if m.integral:
-            cols[m.col("v")] = m.source.cast("decimal(28,0)")
-        else:
-            x = m.source.cast("double")
-            cols[m.col("v")] = F.when(finite(x), x.try_cast(MEAN_INPUT))
+            v = m.source.cast("long")
+            cols[m.col("hi")] = F.shiftright(v, 31)
+            cols[m.col("lo")] = v.bitwiseAND(F.lit(_LOW_MASK))
+            cols[m.col("slow")] = F.lit(None).cast(MEAN_INPUT)
+            cols[m.col("ok")] = v.isNotNull()
+            continue
+        x = m.source.cast("double")
+        ok = finite(x)
+        n = F.rint(x * F.lit(float(_FAST_SCALE)))
+        fast = ok & (F.abs(x) < F.lit(_FAST_LIMIT)) & ((n / F.lit(float(_FAST_SCALE))) == x)
+        n_long = F.when(fast, n.cast("long"))
+        cols[m.col("hi")] = F.shiftright(n_long, 31)
+        cols[m.col("lo")] = n_long.bitwiseAND(F.lit(_LOW_MASK))
+        cols[m.col("slow")] = F.when(ok & ~fast, x.try_cast(MEAN_INPUT))
+        cols[m.col("ok")] = ok
     return df.withColumns(cols)
 
 
 def mean_partials(means: list[ExactMean]) -> list[Column]:
-    """Mergeable aggregate columns of each mean: an exact sum and a count."""
+    """Mergeable aggregate columns of each mean: exact sums and a count."""
     aggs = []
     for m in means:
-        aggs += [F.sum(m.col("v")).alias(m.col("sum")), F.count(m.col("v")).alias(m.col("n"))]
+        aggs += [F.sum(m.col("hi")).alias(m.col("shi")), F.sum(m.col("lo")).alias(m.col("slo")),
+                 F.sum(m.col("slow")).alias(m.col("sslow")), F.count_if(F.col(m.col("ok"))).alias(m.col("n"))]
     return aggs
 
 
+def _exact_total(m: ExactMean) -> Column:
+    """The exact sum of a mean's values as one decimal, from its aggregated parts."""
+    limbs = (F.coalesce(F.col(m.col("shi")), F.lit(0)).cast(f"decimal({_SUM_DIGITS},0)")
+             * F.lit(1 << 31).cast("decimal(10,0)")
+             + F.coalesce(F.col(m.col("slo")), F.lit(0)).cast(f"decimal({_SUM_DIGITS},0)"))
+    if m.integral:
+        return limbs.cast(f"decimal({_SUM_DIGITS},0)")
+    fast = (limbs / F.lit(_FAST_SCALE).cast("decimal(7,0)")).cast(f"decimal({_SUM_DIGITS},10)")
+    slow = F.coalesce(F.col(m.col("sslow")), F.lit(0)).cast(f"decimal({_SUM_DIGITS},10)")
+    return (fast + slow).cast(f"decimal({_SUM_DIGITS},10)")
+
+
 def rounded_mean(total: Column, count: Column, places: int, scale: int = 10) -> Column:
     """``total / count`` rounded half away from zero to ``places``, exactly.
 
@@ -125,11 +160,32 @@ def rounded_mean(total: Column, count: Column, places: int, scale: int = 10) ->
     return F.when(count > 0, _scaled_double(k, places))
 
 
+def _long_mean(m: ExactMean) -> tuple[Column, Column]:
+    """The rounded mean in 64-bit arithmetic, and when that is exact.
+
+    Exact when no value left the fast path and the limb sums are small, which
+    is every group short of extreme sizes; other groups use the decimal steps.
+    """
+    shi, slo, n = F.col(m.col("shi")), F.col(m.col("slo")), F.col(m.col("n"))
+    if m.integral and m.places != 0:
+        return F.lit(None).cast("double"), F.lit(False)
+    unit = 1 if m.integral else 10 ** (6 - m.places)
+    usable = (F.col(m.col("sslow")).isNull() & (F.abs(shi) < F.lit(1 << 29)) & (slo < F.lit(1 << 60))
+              & (n < F.lit(1 << 30)))
+    a = F.when(usable, shi * F.lit(1 << 31) + slo)
+    d = n * F.lit(unit)
+    q = F.call_function("div", F.abs(a) * F.lit(2) + d, d * F.lit(2)) * F.signum(a).cast("long")
+    return F.when(n > 0, q.cast("double") / F.lit(float(10 ** m.places))), usable
+
+
 def finish_means(df: DataFrame, means: list[ExactMean]) -> DataFrame:
-    """Turn the aggregated sum and count of each mean into its rounded value."""
-    out = df.withColumns({m.name: rounded_mean(F.col(m.col("sum")), F.col(m.col("n")), m.places,
-                                               0 if m.integral else 10) for m in means})
-    return out.drop(*[h for m in means for h in m.helpers])
+    """Turn the aggregated parts of each mean into its rounded value."""
+    cols = {}
+    for m in means:
+        quick, usable = _long_mean(m)
+        exact = rounded_mean(_exact_total(m), F.col(m.col("n")), m.places, 0 if m.integral else 10)
+        cols[m.name] = F.when(usable, quick).otherwise(exact)
+    return df.withColumns(cols).drop(*[h for m in means for h in m.helpers])
 
 
 def exact_mean_aggregate(df: DataFrame, keys: list[Column | str], means: list[ExactMean],
