@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 from collections import Counter
 from datetime import datetime, timezone
 from decimal import Decimal
@@ -52,20 +53,33 @@ def norm(v):
     return v
 
 
+FOLDERS = ["sf0.001", "odd"]
+
+
+@pytest.fixture(scope="module", params=FOLDERS)
+def tables_dir(request, data_dir):
+    folder = os.path.join(data_dir, request.param)
+    if not os.path.isdir(folder):
+        folder = os.path.join(os.path.dirname(data_dir.rstrip("/")), request.param)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {request.param} tables")
+    return folder
+
+
 @pytest.fixture(scope="module")
-def duck(small):
+def duck(tables_dir):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{small}/{t}.parquet')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
     return con
 
 
 @pytest.mark.parametrize("name", list(CASES))
-def test_job_equals_reference(spark, small, duck, name):
+def test_job_equals_reference(spark, tables_dir, duck, name):
     rel = duck.sql(reference_sql(name))
     expected = Counter(tuple(norm(v) for v in row) for row in rel.fetchall())
-    df = CASES[name](spark, small)
+    df = CASES[name](spark, tables_dir)
     assert df.columns == list(rel.columns)
     got = Counter(tuple(norm(v) for v in row) for row in df.collect())
     assert got == expected

@@ -9,6 +9,7 @@ root and return what they wrote, read back.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -238,9 +239,15 @@ def export_backfill(spark: SparkSession, root: str) -> DataFrame:
     rows.write.mode("overwrite").parquet(log)
     stored = spark.read.parquet(log)
     latest = (stored.groupBy("export_key").agg(F.max_by("run_key", F.struct("as_of", "run_key")).alias("run_key")))
-    for row in latest.collect():
+    days = latest.collect()  # one small row per export day
+
+    def write_day(row) -> None:
         day = stored.filter(F.col("run_key") == row["run_key"])
         tables.write_json_lines(models.export_records(models.order_export(day)), f"{out}/{row['export_key']}")
+
+    # the day folders are independent Spark jobs; submit them concurrently
+    with ThreadPoolExecutor(max_workers=max(1, min(8, len(days)))) as pool:
+        list(pool.map(write_day, days))
     return stored.drop("as_of")
 
 
