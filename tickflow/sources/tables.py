@@ -66,13 +66,15 @@ def write_json_lines(df: DataFrame, path: str, mode: str = "overwrite") -> str:
     return path
 
 
-def archive_batch(bars: DataFrame, root: str, epoch_id: int, written_at: datetime) -> str | None:
+def archive_batch(bars: DataFrame, root: str, epoch_id: int, written_at: datetime,
+                  known_non_empty: bool = False) -> str | None:
     """Archive one micro-batch of bars as JSON lines under ``raw/YYYY/MM/DD/epoch=N``.
 
     The folder is dated by write time; zeros stay zero and nulls are written
-    explicitly. An empty batch writes nothing and returns None.
+    explicitly. An empty batch writes nothing and returns None
+    (``known_non_empty`` skips that check when the caller has made it).
     """
-    if bars.isEmpty():
+    if not known_non_empty and bars.isEmpty():
         return None
     path = _join(root, key_for("raw", written_at), f"epoch={int(epoch_id)}")
     return write_json_lines(bars, path)

@@ -104,7 +104,7 @@ class ConsumerSinks:
         return datetime.fromisoformat(fs.read_text(spark, marker).strip())
 
     def archive(self, batch: DataFrame, epoch_id: int, written_at: datetime) -> None:
-        archive_batch(batch, self.archive_root, epoch_id, written_at)
+        archive_batch(batch, self.archive_root, epoch_id, written_at, known_non_empty=True)
 
     def append(self, batch: DataFrame, epoch_id: int, written_at: datetime) -> None:
         append_metrics(to_metrics(batch, ts_literal(written_at), epoch_id), self.facts, epoch_id)
