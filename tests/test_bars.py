@@ -1,5 +1,7 @@
 """One-minute bars and their conversion to fact rows, on small built rows."""
 
+# Symbols, prices and times below are made up for the tests.
+
 from __future__ import annotations
 
 from datetime import datetime

@@ -1,5 +1,7 @@
 """Staging, the daily mart, exports and compaction, against brute-force Python."""
 
+# Symbols, prices and times below are made up for the tests.
+
 from __future__ import annotations
 
 import math

@@ -1,5 +1,7 @@
 """The data-quality checks, the suite report and the gate, on small built tables."""
 
+# Symbols, prices and times below are made up for the tests.
+
 from __future__ import annotations
 
 from datetime import datetime, timedelta

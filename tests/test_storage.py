@@ -1,5 +1,7 @@
 """File sinks: epoch partitions, dated archives and exports, versioned tables."""
 
+# Symbols, prices and times below are made up for the tests.
+
 from __future__ import annotations
 
 from datetime import datetime, timedelta
