@@ -41,10 +41,18 @@ def gate_key(ts: Column) -> Column:
     return F.concat(F.lit("dq_reports/"), F.date_format(ts, "yyyy/MM/dd/HHmm"))
 
 
-def partition_key(layer: str, ts: Column) -> Column:
-    """The dated storage prefix of ``layer`` (raw, processed, suite or gate)."""
+def partition_key(layer: str, ts: Column, epoch_id: Column | int | None = None) -> Column:
+    """The dated storage prefix of ``layer`` (raw, processed, suite or gate).
+
+    With ``epoch_id`` the prefix continues with the micro-batch's folder,
+    ``raw/YYYY/MM/DD/epoch=N``.
+    """
     keys = {"raw": raw_key, "processed": processed_key, "suite": suite_key, "gate": gate_key}
-    return keys[layer](ts)
+    key = keys[layer](ts)
+    if epoch_id is None:
+        return key
+    epoch = epoch_id if isinstance(epoch_id, Column) else F.lit(int(epoch_id))
+    return F.concat(key, F.lit("/epoch="), epoch.cast("string"))
 
 
 _PY_FORMATS = {"raw": "raw/%Y/%m/%d", "processed": "processed/%Y/%m/%d",

@@ -2,6 +2,7 @@
 
 from tickflow.streaming.consumer import (
     ChangelogSink,
+    bar_updates,
     ConsumerSinks,
     fan_out,
     final_bars,
@@ -13,6 +14,6 @@ from tickflow.streaming.consumer import (
 )
 from tickflow.streaming.producer import quote_records, read_quote_stream
 
-__all__ = ["ChangelogSink", "ConsumerSinks", "fan_out", "final_bars", "read_changelog",
+__all__ = ["ChangelogSink", "bar_updates", "ConsumerSinks", "fan_out", "final_bars", "read_changelog",
            "resume_pipeline", "run_pipeline", "stream_bars", "with_lateness", "quote_records",
            "read_quote_stream"]

@@ -48,6 +48,16 @@ def stream_bars(envelopes: DataFrame, delay: str = WATERMARK_DELAY, duration: st
     return minute_bars(with_lateness(parse_ticks(envelopes), delay), duration)
 
 
+def bar_updates(bars: DataFrame):
+    """A writer that re-emits, per micro-batch, the cumulative bar of every window it changed.
+
+    Update mode: a window appears in each micro-batch that added ticks to it,
+    with its values so far, and disappears from the state once the watermark
+    passes its end.
+    """
+    return bars.writeStream.outputMode("update")
+
+
 def run_pipeline(bars: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str,
                  trigger: str | None = TRIGGER, available_now: bool = False,
                  query_name: str | None = None) -> StreamingQuery:
@@ -58,7 +68,7 @@ def run_pipeline(bars: DataFrame, sink: Callable[[DataFrame, int], None], checkp
     stops, for backfills and tests. Each changed window is re-emitted with its
     cumulative values in the batch that changed it.
     """
-    writer = bars.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
+    writer = bar_updates(bars).foreachBatch(sink).option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
