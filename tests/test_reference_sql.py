@@ -36,6 +36,7 @@ CASES = {
     "symbol_snapshot": jobs.symbol_refresh,
     "feed_rate": jobs.feed_rate,
     "late_ticks": jobs.late_tick_report,
+    "symbol_freshness": jobs.symbol_freshness,
 }
 
 

@@ -230,3 +230,27 @@ def gate_history(metrics: DataFrame, runs: DataFrame, max_hours: float = 2,
         F.greatest(F.col("_pmt"), F.col("_omt")).alias("_latest"),
     )
     return _gate_report(counts, None, max_hours, ["run_key"])
+
+
+def stale_symbols(metrics: DataFrame, universe: DataFrame, as_of: datetime, max_hours: float = 2) -> DataFrame:
+    """Per active universe symbol: its newest fact row and whether it is stale.
+
+    Columns ``symbol``, ``rows`` (fact rows of the symbol, repeated snapshots
+    included), ``last_event_time``, ``last_processed_at``, ``hours_since``
+    (total hours from ``last_processed_at`` to ``as_of``) and ``stale`` (no row,
+    or ``hours_since`` above ``max_hours``). Fact rows are aggregated per symbol
+    (map-side first); the universe is joined to that one-row-per-symbol result.
+    """
+    per_symbol = metrics.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("rows"), F.max("event_time").alias("last_event_time"),
+        F.max("processed_at").alias("last_processed_at"))
+    active = universe.filter(F.col("active")).select("symbol").distinct()
+    joined = active.join(per_symbol, on="symbol", how="left")
+    hours = hours_since(as_of, F.col("last_processed_at"))
+    return joined.select(
+        "symbol",
+        F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"),
+        "last_event_time", "last_processed_at",
+        hours.alias("hours_since"),
+        (F.col("last_processed_at").isNull() | (hours > F.lit(float(max_hours)))).alias("stale"),
+    )

@@ -352,3 +352,9 @@ def dq_gate_history(spark: SparkSession, root: str) -> DataFrame:
     runs = (w.dag_runs().filter((F.col("dag_id") == "quality_gate_hourly") & F.col("started_at").isNotNull())
             .select("run_key", F.col("started_at").alias("as_of")))
     return quality.gate_history(w.metrics(), runs)
+
+
+def symbol_freshness(spark: SparkSession, root: str, as_of: datetime = EVALUATION_TIME) -> DataFrame:
+    """Each active symbol's newest fact row and whether it is more than two hours old."""
+    w = Warehouse(spark, root)
+    return quality.stale_symbols(w.metrics(), w.universe(), as_of)
