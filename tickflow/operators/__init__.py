@@ -15,7 +15,7 @@ from tickflow.operators.models import (
     symbol_daily,
     with_direction,
 )
-from tickflow.operators.quality import Check, gate_history, quality_gate, quality_report, run_checks
+from tickflow.operators.quality import Check, gate_history, quality_gate, quality_report, run_checks, stale_symbols
 from tickflow.operators.ticks import (
     change_pct,
     encode_ticks,
@@ -34,7 +34,7 @@ __all__ = [
     "flatten_bars", "minute_bars", "to_metrics", "window_bars", "clean_metrics", "daily_mart",
     "export_records", "latest_snapshots", "merge_daily", "order_daily", "order_export",
     "recent_metrics", "staged_metrics", "staging_view", "symbol_daily", "with_direction", "Check",
-    "gate_history", "quality_gate", "quality_report", "run_checks", "change_pct", "encode_ticks",
+    "gate_history", "quality_gate", "quality_report", "run_checks", "stale_symbols", "change_pct", "encode_ticks",
     "ingest_rate", "late_ticks", "normalize_quotes", "parse_ticks", "redelivered_records",
     "restrict_to_universe", "tick_quarantine", "with_event_time", "prior_max",
 ]

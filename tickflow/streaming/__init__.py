@@ -10,10 +10,11 @@ from tickflow.streaming.consumer import (
     resume_pipeline,
     run_pipeline,
     stream_bars,
+    use_rocksdb_state,
     with_lateness,
 )
 from tickflow.streaming.producer import quote_records, read_quote_stream
 
 __all__ = ["ChangelogSink", "bar_updates", "ConsumerSinks", "fan_out", "final_bars", "read_changelog",
-           "resume_pipeline", "run_pipeline", "stream_bars", "with_lateness", "quote_records",
+           "resume_pipeline", "run_pipeline", "stream_bars", "use_rocksdb_state", "with_lateness", "quote_records",
            "read_quote_stream"]

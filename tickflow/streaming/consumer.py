@@ -24,6 +24,7 @@ from tickflow.schemas import BAR_FIELDS
 from tickflow.sources import fs
 from tickflow.sources.tables import append_metrics, archive_batch
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 WATERMARK_DELAY = "30 seconds"
 BAR_DURATION = "1 minute"
 TRIGGER = "10 seconds"
@@ -58,6 +59,16 @@ def bar_updates(bars: DataFrame):
     return bars.writeStream.outputMode("update")
 
 
+def use_rocksdb_state(spark) -> None:
+    """Keep streaming state in RocksDB (off-heap, on local disk) instead of the JVM heap.
+
+    Worth it when the open windows of many symbols outgrow executor memory.
+    Set before a query's first start; the provider is then recorded in its
+    checkpoint.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+
+
 def run_pipeline(bars: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str,
                  trigger: str | None = TRIGGER, available_now: bool = False,
                  query_name: str | None = None) -> StreamingQuery:
@@ -66,7 +77,10 @@ def run_pipeline(bars: DataFrame, sink: Callable[[DataFrame, int], None], checkp
     ``trigger`` is the processing-time interval (10 seconds by default);
     ``available_now`` processes what is available in bounded micro-batches and
     stops, for backfills and tests. Each changed window is re-emitted with its
-    cumulative values in the batch that changed it.
+    cumulative values in the batch that changed it. The number of state
+    partitions is the session's ``spark.sql.shuffle.partitions`` at the first
+    start, fixed from then on by the checkpoint; size it for the peak number
+    of open (symbol, minute) windows.
     """
     writer = bar_updates(bars).foreachBatch(sink).option("checkpointLocation", checkpoint)
     if query_name:
