@@ -116,3 +116,21 @@ def test_merge_daily_equals_full_refresh(spark):
     merged = models.merge_daily(stored, metrics, metrics.filter(F.col("processed_at") >= F.lit(cut)))
     full = models.symbol_daily(models.staged_metrics(metrics))
     assert sorted(merged.collect()) == sorted(full.collect())
+
+
+def test_session_gaps(spark):
+    day = datetime(2026, 3, 3)
+    def at(h, m):
+        return day + timedelta(hours=h, minutes=m)
+    rows = [(1, "A", 1.0, None, None, None, None, at(13, 30), at(13, 31), "s"),
+            (2, "A", 1.0, None, None, None, None, at(13, 30), at(13, 32), "s"),   # second snapshot
+            (3, "A", 1.0, None, None, None, None, at(14, 0), at(14, 1), "s"),
+            (4, "A", 1.0, None, None, None, None, at(21, 0), at(21, 1), "s"),     # after the session
+            (5, "B", 1.0, None, None, None, None, at(19, 59), at(20, 0), "s"),
+            (6, None, 1.0, None, None, None, None, at(15, 0), at(15, 1), "s")]
+    got = {r.symbol: r for r in models.session_gaps(spark.createDataFrame(rows, METRICS)).collect()}
+    a, b = got["A"], got["B"]
+    assert set(got) == {"A", "B"}
+    assert (a.bar_minutes, a.missing_minutes, a.longest_gap_minutes) == (2, 388, 359)
+    assert (a.first_bar, a.last_bar) == (at(13, 30), at(14, 0))
+    assert (b.bar_minutes, b.longest_gap_minutes, b.first_bar) == (1, 389, at(19, 59))

@@ -37,6 +37,7 @@ CASES = {
     "feed_rate": jobs.feed_rate,
     "late_ticks": jobs.late_tick_report,
     "symbol_freshness": jobs.symbol_freshness,
+    "session_gaps": jobs.trading_session_gaps,
 }
 
 

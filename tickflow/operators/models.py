@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow.functions.numeric import ExactMean, exact_mean_aggregate, nan_to_null, round_decimal_text
@@ -134,3 +134,43 @@ def merge_daily(stored: DataFrame, metrics: DataFrame, changed: DataFrame) -> Da
     fresh = symbol_daily(affected)
     kept = stored.join(keys, on=["symbol", "trade_date"], how="left_anti")
     return kept.select(*DAILY_FIELDS).unionByName(fresh.select(*DAILY_FIELDS))
+
+
+SESSION_OPEN_MINUTE = 13 * 60 + 30   # 13:30 UTC
+SESSION_CLOSE_MINUTE = 20 * 60       # 20:00 UTC
+
+
+def session_gaps(metrics: DataFrame, open_minute: int = SESSION_OPEN_MINUTE,
+                 close_minute: int = SESSION_CLOSE_MINUTE) -> DataFrame:
+    """Per (symbol, UTC day): session minutes with a stored bar and the longest run without one.
+
+    The session is ``[open_minute, close_minute)`` minutes after midnight UTC
+    (13:30 to 20:00 by default, 390 minutes). Only fact rows with a symbol and
+    an event time inside the session count; repeated snapshots of a minute
+    count once. ``longest_gap_minutes`` includes the stretches before the first
+    and after the last bar of the session. Symbol-days without any session bar
+    are absent (there is nothing to report them from). Windows are partitioned
+    by (symbol, day), so no partition exceeds one session's minutes.
+    """
+    minute_of_day = F.hour("event_time") * 60 + F.minute("event_time")
+    minutes = (metrics.filter(F.col("symbol").isNotNull())
+               .select("symbol", F.date_trunc("day", "event_time").alias("trade_date"),
+                       minute_of_day.alias("_m"))
+               .filter((F.col("_m") >= open_minute) & (F.col("_m") < close_minute))
+               .distinct())
+    w = Window.partitionBy("symbol", "trade_date").orderBy("_m")
+    gaps = minutes.withColumn("_gap", F.col("_m") - F.coalesce(F.lag("_m").over(w), F.lit(open_minute - 1)) - 1)
+    per_day = gaps.groupBy("symbol", "trade_date").agg(
+        F.count(F.lit(1)).alias("bar_minutes"),
+        F.max("_gap").alias("_inner"),
+        F.min("_m").alias("_first"),
+        F.max("_m").alias("_last"),
+    )
+    tail = F.lit(close_minute - 1) - F.col("_last")
+    return per_day.select(
+        "symbol", "trade_date", "bar_minutes",
+        (F.lit(close_minute - open_minute) - F.col("bar_minutes")).alias("missing_minutes"),
+        F.greatest(F.col("_inner"), tail).cast("long").alias("longest_gap_minutes"),
+        (F.col("trade_date") + F.make_dt_interval(mins=F.col("_first"))).alias("first_bar"),
+        (F.col("trade_date") + F.make_dt_interval(mins=F.col("_last"))).alias("last_bar"),
+    )

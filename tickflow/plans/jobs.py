@@ -358,3 +358,8 @@ def symbol_freshness(spark: SparkSession, root: str, as_of: datetime = EVALUATIO
     """Each active symbol's newest fact row and whether it is more than two hours old."""
     w = Warehouse(spark, root)
     return quality.stale_symbols(w.metrics(), w.universe(), as_of)
+
+
+def trading_session_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Per symbol and day: session minutes with a stored bar, missing minutes and the longest gap."""
+    return models.session_gaps(Warehouse(spark, root).metrics())
