@@ -154,3 +154,22 @@ def test_fact_checks_scan_once(spark, small):
     m = Warehouse(spark, small).metrics()
     text = plan_text(quality.run_checks(m, quality.fact_checks(m, datetime(2026, 3, 27, 22))))
     assert text.count("stock_metrics.parquet") == 1
+
+
+@pytest.mark.parametrize("job", list(COLUMNS) + [jobs.daily_summary_from_ticks, jobs.incremental_mart,
+                                                 jobs.trading_session_gaps, jobs.symbol_freshness],
+                         ids=lambda j: j.__name__)
+def test_no_pairwise_joins(spark, small, job):
+    text = plan_text(job(spark, small))
+    assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+def test_bars_and_mart_aggregate_map_side(spark, small):
+    from tickflow.operators.models import daily_mart
+
+    for name, df in (("bars", jobs.batch_minute_bars(spark, small)),
+                     ("mart", daily_mart(Warehouse(spark, small).metrics())),
+                     ("summary", jobs.daily_summary_from_ticks(spark, small))):
+        df.write.format("noop").mode("overwrite").save()
+        text = df._jdf.queryExecution().executedPlan().toString()
+        assert "partial_sum" in text and "partial_count" in text, name
