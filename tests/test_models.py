@@ -134,3 +134,13 @@ def test_session_gaps(spark):
     assert (a.bar_minutes, a.missing_minutes, a.longest_gap_minutes) == (2, 388, 359)
     assert (a.first_bar, a.last_bar) == (at(13, 30), at(14, 0))
     assert (b.bar_minutes, b.longest_gap_minutes, b.first_bar) == (1, 389, at(19, 59))
+
+
+def test_merge_latest_upserts_by_symbol_and_minute(spark):
+    p = datetime(2026, 3, 2, 15)
+    stored = spark.createDataFrame([fact(1, "A", 1.0, processed=p), fact(2, "B", 2.0, processed=p)], METRICS)
+    updates = spark.createDataFrame([fact(3, "A", 3.0, processed=p + timedelta(minutes=5)),
+                                     fact(4, "B", 4.0, processed=p - timedelta(minutes=5)),
+                                     fact(5, "C", 5.0, processed=p)], METRICS)
+    got = {r.symbol: r.id for r in models.merge_latest(stored, updates).collect()}
+    assert got == {"A": 3, "B": 2, "C": 5}

@@ -114,6 +114,17 @@ def latest_snapshots(metrics: DataFrame, keys: tuple[str, ...] = ("symbol", "eve
     return metrics.groupBy(*keys).agg(F.max_by(row, rank).alias("_row")).select("_row.*").select(*cols)
 
 
+def merge_latest(stored: DataFrame, updates: DataFrame,
+                 keys: tuple[str, ...] = ("symbol", "event_time")) -> DataFrame:
+    """Upsert ``updates`` into a table keyed by ``keys``: per key the newest row wins.
+
+    "Newest" is the greatest ``processed_at``, then the greatest ``id``, so the
+    result equals :func:`latest_snapshots` over both inputs together.
+    """
+    cols = stored.columns
+    return latest_snapshots(stored.select(*cols).unionByName(updates.select(*cols)), keys)
+
+
 def touched_days(metrics: DataFrame) -> DataFrame:
     """Distinct (symbol, trade_date) keys of staged fact rows."""
     return (clean_metrics(metrics)

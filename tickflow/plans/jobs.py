@@ -174,11 +174,11 @@ def incremental_mart(spark: SparkSession, root: str, cutoff: datetime = MERGE_CU
 
 
 def compact_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    """The latest snapshot per (symbol, minute), stored as a keyed table, read back."""
+    """The fact rows merged into a table keyed by (symbol, minute), newest snapshot kept, read back."""
     w = Warehouse(spark, root)
-    target = f"{w.output('compacted')}/stock_metrics_latest"
-    tables.VersionedTable(spark, target, METRICS).replace(models.latest_snapshots(w.metrics()))
-    return tables.VersionedTable(spark, target, METRICS).read()
+    table = tables.VersionedTable(spark, f"{w.output('compacted')}/stock_metrics_latest", METRICS)
+    table.replace(models.merge_latest(table.read(), w.metrics()))
+    return table.read()
 
 
 def json_records(spark: SparkSession, root: str) -> DataFrame:
