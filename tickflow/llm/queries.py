@@ -11,8 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickflow.llm import exact_dedup, mixing, near_dedup, packing, toxicity
+from tickflow.llm import exact_dedup, fingerprints, licenses, mixing, near_dedup, packing, secrets, toxicity, warc
 from tickflow.llm.common import corpus_table
+from tickflow.session import new_run_dir
 
 #: Weights that sources get in turn, the mix's size against the corpus, and how often a source may be repeated.
 MIX_WEIGHTS, MIX_BUDGET, MIX_EPOCHS = (3.0, 1.0, 2.0), 1.5, 2.0
@@ -62,3 +63,36 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """The group of equal texts that each document belongs to, and which of them stays."""
     return exact_dedup.equal_texts(corpus_table(spark, root, "documents")).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """The licences that each document's text names or quotes."""
+    found = licenses.find_notices(corpus_table(spark, root, "documents"))
+    base = F.filter("spans", lambda x: x["exact"])
+    labels = lambda spans: F.array_join(F.array_sort(F.array_distinct(F.transform(spans, lambda x: x["label"]))), ",")
+    starts = F.transform(base, lambda x: x["start"])
+    return found.select("doc_id", "n_words", F.size(base).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+                        labels(base).alias("base_labels"), labels(F.col("spans")).alias("labels"),
+                        F.coalesce(F.array_max(F.transform("spans", lambda x: x["score"])), F.lit(0.0)).alias("score"), "spans")
+
+
+def leaked_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """The credentials in each document, and how many of them look live. A source owns its documents; each of its languages is a repository."""
+    found = secrets.find_secrets(corpus_table(spark, root, "documents"), F.col("source"), F.struct("source", "lang"))
+    base = F.filter("spans", lambda x: x["kind"] != "token")
+    count = lambda kind: F.size(F.filter("spans", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    written = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(written(base).cast("binary"), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"),
+                        F.size(F.filter("spans", lambda x: x["live"])).alias("n_live"))
+
+
+def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's fingerprint, and how well it tells an edited version from another document."""
+    return fingerprints.edited_fingerprints(corpus_table(spark, root, "documents"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """What the page archives hold, read back after writing them: one record per page."""
+    folder = warc.archive_folder(spark, new_run_dir(spark, "archives"))
+    index = warc.write_archives(corpus_table(spark, root, "pages"), folder)
+    return warc.read_archives(index, folder, with_payload=False).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
