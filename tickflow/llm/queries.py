@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickflow.llm import exact_dedup, fingerprints, licenses, mixing, near_dedup, packing, secrets, toxicity, warc
+from tickflow.llm import exact_dedup, fingerprints, licenses, mixing, near_dedup, packing, repeats, secrets, toxicity, warc
 from tickflow.llm.common import corpus_table
 from tickflow.session import new_run_dir
 
@@ -96,3 +96,10 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     folder = warc.archive_folder(spark, new_run_dir(spark, "archives"))
     index = warc.write_archives(corpus_table(spark, root, "pages"), folder)
     return warc.read_archives(index, folder, with_payload=False).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each document occurs earlier in the corpus, and a checksum of what is left."""
+    left = repeats.remove_repeats(corpus_table(spark, root, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, x: n + x["end"] - x["start"])
+    return left.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), "kept_sha256")
