@@ -37,6 +37,8 @@ BAND = 2
 CACHE_WORDS = 500_000
 #: A pair whose signatures agree in fewer of their values than this, less than the threshold, isn't compared in full: five standard deviations.
 MARGIN = 0.2
+#: Further hubs for buckets that the first ones leave in several groups.
+MORE_HUBS = 8
 #: Documents compared with one copy of a hub.
 HUB_ROWS = 256
 
@@ -182,14 +184,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75, id_col:
 
     def compared(pairs: DataFrame, label: str) -> DataFrame:
         """Links among ``pairs`` (a, b), after a look at the signatures."""
-        x, y = signatures.toDF("a", "x"), signatures.toDF("b", "y")
+        # Sorted merges also where a side is small: the plan is the same at every size.
+        x, y = signatures.toDF("a", "x").hint("merge"), signatures.toDF("b", "y").hint("merge")
         alike = stored(pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(_alike(percent / 100 - MARGIN), "a long, b long"), label)
         # A hub with many partners is compared in several parts, each with a copy of it.
         degree = alike.groupBy("a").agg(F.ceil(F.count("*") / HUB_ROWS).cast("int").alias("parts"))
         dealt = alike.join(degree, "a").select(F.col("a").alias("hub"), F.pmod(F.xxhash64("b"), F.col("parts")).cast("int").alias("part"), F.lit(1).alias("own"), F.col("b").alias("id"))
         hubs = degree.select(F.col("a").alias("hub"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.lit(0).alias("own"), F.col("a").alias("id"))
         wanted = dealt.union(hubs)
-        return stored(wanted.join(texts, "id").select("hub", "part", "own", "id", "text").repartition("hub", "part").sortWithinPartitions("hub", "part", "own")
+        return stored(wanted.join(texts.hint("merge"), "id").select("hub", "part", "own", "id", "text").repartition("hub", "part").sortWithinPartitions("hub", "part", "own")
                       .mapInArrow(_compare(words, percent), "a long, b long"), f"{label}-links")
 
     hub = F.explode(F.array("h0", "h1", "h2", "h3")).alias("hub")
@@ -197,13 +200,27 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75, id_col:
     pairs = stored(pairs, "hub-pairs")
     links = compared(pairs, "hubs")
     groups = connected(links)
+
+    def regrouped() -> DataFrame:
+        """Members of all crowded buckets with their group so far."""
+        return stored(members.join(crowded.select("band", "h0"), "band").join(groups, "id", "left").select("band", "id", "h0", F.coalesce("component", "id").alias("component")), "grouped")
+
+    # Buckets that still hold several groups get more hubs; most members that missed the first ones find a link here.
+    grouped = regrouped()
+    chosen = [F.min_by(F.struct(F.col("id").alias("hub"), F.col("component").alias("hub_component")), F.xxhash64("id", F.lit(k))) for k in range(1, MORE_HUBS + 1)]
+    split = grouped.groupBy("band").agg(F.array_distinct(F.array(*chosen)).alias("hubs"), (F.min("component") < F.max("component")).alias("open")).filter("open")
+    further = (grouped.join(split.select("band", F.inline("hubs")), "band").filter("component <> hub_component")
+               .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti"))
+    further = stored(further, "more-hub-pairs")
+    if further.limit(1).count():
+        links = links.union(compared(further, "more-hubs"))
+        groups = connected(links)
+        grouped = regrouped()
     # What the hubs left apart: members outside the group of the bucket's first hub, against all of other groups.
-    grouped = members.join(crowded.select("band", "h0"), "band").join(groups, "id", "left").select("band", "id", "h0", F.coalesce("component", "id").alias("component"))
-    grouped = stored(grouped, "grouped")
     first = grouped.filter("id = h0").select("band", F.col("component").alias("main"))
     apart = grouped.join(first, "band").filter("component <> main").select("band", F.col("id").alias("other"), F.col("component").alias("other_component"))
     rest = (grouped.join(apart, "band").filter("component <> other_component")
-            .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti"))
+            .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct().join(pairs.union(further), ["a", "b"], "left_anti"))
     rest = stored(rest, "rest-pairs")
     if rest.limit(1).count():
         groups = connected(links.union(compared(rest, "rest")))
