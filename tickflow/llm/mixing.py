@@ -74,7 +74,7 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...] | DataFrame, budget: fl
     share.
 
     A null source is a source of its own. Null and empty texts have size 0 and
-    are repeated like the others. Rows with equal ids are taken equally often.
+    are taken as often as their source as a whole. Rows with equal ids are taken equally often.
     """
     sizes = stored(docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"),
                                _share(id_col, seed).alias("share")), "mix-sizes")
@@ -91,7 +91,7 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...] | DataFrame, budget: fl
     # At most SHARES entries a source: in the order of shares, each is taken once more if it still fits the rest.
     fits = F.aggregate(
         F.sort_array("shares"), F.struct(F.col("rest").alias("left"), F.array().cast("array<int>").alias("taken")),
-        lambda at, x: F.when(x["size"] <= at["left"], F.struct((at["left"] - x["size"]).alias("left"), F.concat(at["taken"], F.array(x["share"])).alias("taken"))).otherwise(at))["taken"]
+        lambda at, x: F.when((x["size"] > 0) & (x["size"] <= at["left"]), F.struct((at["left"] - x["size"]).alias("left"), F.concat(at["taken"], F.array(x["share"])).alias("taken"))).otherwise(at))["taken"]
     again = (by_share.groupBy(F.col("source").alias("_source")).agg(F.collect_list(F.struct("share", "size")).alias("shares"))
              .join(filled, F.col("source").eqNullSafe(F.col("_source"))).withColumn("taken", fits))
     plan = stored(again.select("source", "source_size", "target", F.col("whole").cast("int").alias("whole"), F.col("taken").alias("again")), "mix-plan")

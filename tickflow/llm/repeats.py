@@ -119,7 +119,7 @@ def _unpacked(blob: bytes) -> np.ndarray:
     return found
 
 
-def _meet(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _meet(batches: Iterable[pa.RecordBatch], group_rows: int) -> Iterator[pa.RecordBatch]:
     """Segments that occur earlier as a whole (parts 0), and different ones that share an anchor."""
 
     def judged(blobs):
@@ -129,7 +129,7 @@ def _meet(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = new_anchor | np.concatenate([[True], every["content"][1:] != every["content"][:-1]])
         group = np.cumsum(new_anchor) - 1
         different = np.bincount(group, first)[group].astype(np.int64)
-        parts = np.where(first, -(-different // GROUP), 0)
+        parts = np.where(first, -(-different // group_rows), 0)
         told = ~first | (different > 1)
         every, parts = every[told], parts[told]
         for a in range(0, len(every), 100_000):
@@ -261,7 +261,7 @@ def _remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                   names=["doc_id", "n_bytes", "spans", "kept_sha256", "kept"])
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", group_rows: int = GROUP) -> DataFrame:
     """All documents without the passages that occur earlier in the corpus.
 
     Earlier means in a document with a smaller id, or before in the same document.
@@ -277,7 +277,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     ordered = texts.select("row", F.coalesce("doc_id", F.lit(-2**63)).alias("id"), "text")
     buckets = 4 * max(8, texts.rdd.getNumPartitions())
     dealt = ordered.mapInArrow(_deal(buckets), "bucket long, segments binary")
-    met = stored(dealt.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_meet, "row long, start int, count int, anchor long, parts int"), "shared-segments")
+    met = stored(dealt.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(lambda batches: _meet(batches, group_rows), "row long, start int, count int, anchor long, parts int"), "shared-segments")
     wanted = met.filter("parts > 0").groupBy("row").agg(F.collect_list(F.struct("start", "count", "anchor", "parts")).alias("wanted"))
     cut = ordered.join(wanted, "row").select("row", "id", "text", "wanted").mapInArrow(_cut_out, "anchor long, part int, id long, row long, start int, mine binary, bytes binary")
     compared = stored(cut.repartition("anchor", "part").sortWithinPartitions("anchor", "part").mapInArrow(_compare, "row long, start int, count int"), "repeated-strings")
