@@ -5,6 +5,10 @@
 ``<job>`` is a function of :mod:`tickflow.plans.jobs` taking ``(spark, root)``,
 e.g. ``refresh_daily_mart``, ``dq_suite``, ``dq_gate_history`` or
 ``daily_summary_from_ticks``; ``python -m tickflow --list`` names them all.
+
+    python -m tickflow gate <warehouse folder> <report folder> [--as-of TIME]
+
+stores the quality gate's report and exits with 1 if it has errors.
 """
 
 from __future__ import annotations
@@ -12,6 +16,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import sys
+from datetime import datetime, timezone
 
 from tickflow.plans import jobs
 from tickflow.session import build_session
@@ -35,9 +40,18 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("root", nargs="?")
     parser.add_argument("output", nargs="?")
     parser.add_argument("--format", default="parquet", choices=["parquet", "json"])
+    parser.add_argument("--as-of", type=datetime.fromisoformat, help="evaluation time of the gate, in UTC (default: now)")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     registry = available_jobs()
+    if args.job == "gate" and args.root and args.output:
+        as_of = args.as_of or datetime.now(timezone.utc).replace(tzinfo=None)
+        try:
+            jobs.run_quality_gate(build_session(app_name="tickflow-gate"), args.root, args.output, as_of)
+        except jobs.QualityGateFailed as failed:
+            print(failed, file=sys.stderr)
+            return 1
+        return 0
     if args.list or not args.job:
         for name, fn in sorted(registry.items()):
             print(f"{name}: {(fn.__doc__ or '').strip().splitlines()[0]}")

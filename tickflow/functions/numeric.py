@@ -20,8 +20,10 @@ Two notions of "exact" are used, each where it belongs:
   aggregate is a plain ``sum`` and ``count``, so partial (map-side)
   aggregation and streaming state work as for any ``avg``.
 
-A single value is rounded exactly when ``|x| * 10**places < 4e18``; larger and
-non-finite values are treated as missing.
+A single value is rounded exactly when ``|x| * 10**places < 4e18``; a larger
+double has no further decimals and stays as it is. Non-finite values are treated
+as missing. A mean's values that the decimal type can't hold exactly (from 1e13,
+or with more than ten decimals) are summed as doubles beside the exact sum.
 """
 
 from __future__ import annotations
@@ -81,11 +83,13 @@ class ExactMean:
 
     @property
     def helpers(self) -> list[str]:
-        return [self.col(k) for k in ("hi", "lo", "slow", "ok", "shi", "slo", "sslow", "n")]
+        return [self.col(k) for k in ("hi", "lo", "slow", "rough", "ok", "shi", "slo", "sslow", "srough", "n")]
 
 
 # Decimal type of a mean's input values outside the fast path.
 MEAN_INPUT = "decimal(28,10)"
+# From here on, values are summed as doubles: rounded results stay below 2**63.
+_DECIMAL_LIMIT = 1e13
 # Sums are carried with 20 integer digits, which keeps every later step
 # within Spark's 38-digit decimals without any loss of scale.
 _SUM_DIGITS = 30
@@ -111,6 +115,7 @@ def add_mean_inputs(df: DataFrame, means: list[ExactMean]) -> DataFrame:
             cols[m.col("hi")] = F.shiftright(v, 31)
             cols[m.col("lo")] = v.bitwiseAND(F.lit(_LOW_MASK))
             cols[m.col("slow")] = F.lit(None).cast(MEAN_INPUT)
+            cols[m.col("rough")] = F.lit(None).cast("double")
             cols[m.col("ok")] = v.isNotNull()
             continue
         x = m.source.cast("double")
@@ -120,7 +125,9 @@ def add_mean_inputs(df: DataFrame, means: list[ExactMean]) -> DataFrame:
         n_long = F.when(fast, n.cast("long"))
         cols[m.col("hi")] = F.shiftright(n_long, 31)
         cols[m.col("lo")] = n_long.bitwiseAND(F.lit(_LOW_MASK))
-        cols[m.col("slow")] = F.when(ok & ~fast, x.try_cast(MEAN_INPUT))
+        exact = (F.abs(x) < F.lit(_DECIMAL_LIMIT)) & F.coalesce(x.try_cast(MEAN_INPUT).cast("double") == x, F.lit(False))
+        cols[m.col("slow")] = F.when(ok & ~fast & exact, x.try_cast(MEAN_INPUT))
+        cols[m.col("rough")] = F.when(ok & ~fast & ~exact, x)
         cols[m.col("ok")] = ok
     return df.withColumns(cols)
 
@@ -130,7 +137,8 @@ def mean_partials(means: list[ExactMean]) -> list[Column]:
     aggs = []
     for m in means:
         aggs += [F.sum(m.col("hi")).alias(m.col("shi")), F.sum(m.col("lo")).alias(m.col("slo")),
-                 F.sum(m.col("slow")).alias(m.col("sslow")), F.count_if(F.col(m.col("ok"))).alias(m.col("n"))]
+                 F.sum(m.col("slow")).alias(m.col("sslow")),
+                 F.sum(m.col("rough")).alias(m.col("srough")), F.count_if(F.col(m.col("ok"))).alias(m.col("n"))]
     return aggs
 
 
@@ -184,7 +192,9 @@ def finish_means(df: DataFrame, means: list[ExactMean]) -> DataFrame:
     for m in means:
         quick, usable = _long_mean(m)
         exact = rounded_mean(_exact_total(m), F.col(m.col("n")), m.places, 0 if m.integral else 10)
-        cols[m.name] = F.when(usable, quick).otherwise(exact)
+        rough = F.col(m.col("srough"))
+        near = F.round((_exact_total(m).cast("double") + rough) / F.col(m.col("n")), m.places)
+        cols[m.name] = F.when(rough.isNotNull(), near).when(usable, quick).otherwise(exact)
     return df.withColumns(cols).drop(*[h for m in means for h in m.helpers])
 
 
@@ -202,8 +212,9 @@ def round_decimal_text(x: Column, places: int) -> Column:
     For a stored value that is already a cent amount this is the value itself;
     it keeps extremes (highs and lows) consistent with the means beside them.
     """
-    v = F.when(finite(x.cast("double")), x.cast("double").try_cast(MEAN_INPUT))
-    return F.round(v, places).cast("double")
+    value = x.cast("double")
+    v = F.when(finite(value), value.try_cast(MEAN_INPUT))
+    return F.when(finite(value) & (F.abs(value) >= F.lit(_DECIMAL_LIMIT)), F.round(value, places)).otherwise(F.round(v, places).cast("double"))
 
 
 def _binary_parts(df: DataFrame, src: Column, places: int, prefix: str) -> DataFrame:
@@ -277,6 +288,7 @@ def round_columns(df: DataFrame, targets: dict[str, tuple[Column, int]]) -> Data
         up = ((gs - F.lit(0.5)) + hs) >= F.lit(0.0)
         down = ((gs + F.lit(0.5)) + hs) < F.lit(0.0)
         k = (F.abs(n) + F.when(up, F.lit(1)).when(down, F.lit(-1)).otherwise(F.lit(0))) * sg
-        out = out.withColumn(name, F.when(f.isNotNull(), _scaled_double(k, places)))
+        whole = F.when(finite(src.cast("double")), src.cast("double"))  # too large to have further decimals
+        out = out.withColumn(name, F.when(f.isNotNull(), _scaled_double(k, places)).otherwise(whole))
         out = out.drop(*t.values(), *(f"{prefix}_{k}" for k in ("hi", "lo", "frac", "err")))
     return out

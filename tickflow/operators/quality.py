@@ -28,6 +28,7 @@ class Check:
     metric: Column
     passes: Callable[[Column], Column]
     msg: str
+    needs: str | None = None
 
 
 def run_checks(df: DataFrame, checks: list[Check], first_ordinal: int = 0) -> DataFrame:
@@ -35,9 +36,12 @@ def run_checks(df: DataFrame, checks: list[Check], first_ordinal: int = 0) -> Da
 
     Columns: ``ordinal``, ``check``, ``value`` (the metric as text), ``status``
     (``PASS`` or ``FAIL``; a null metric fails) and ``msg``. A failing check
-    does not stop the others.
+    does not stop the others, nor does one whose column is missing from the
+    table: its value is null.
     """
-    metrics = df.agg(*[c.metric.alias(f"_m{i}") for i, c in enumerate(checks)])
+    missing = [c.needs is not None and c.needs not in df.columns for c in checks]
+    metrics = df.agg(*[(F.lit(None).cast("long") if gone else c.metric).alias(f"_m{i}")
+                       for i, (c, gone) in enumerate(zip(checks, missing, strict=True))])
     rows = []
     for i, c in enumerate(checks):
         value = F.col(f"_m{i}")
@@ -61,7 +65,7 @@ def schema_columns(df: DataFrame, required: tuple[str, ...] = REQUIRED_COLUMNS)
 
 def no_null_symbols() -> Check:
     """Rows whose symbol is null (empty text is not null)."""
-    return Check("no_null_symbols", F.count_if(F.col("symbol").isNull()), lambda v: v == 0, "No null symbols")
+    return Check("no_null_symbols", F.count_if(F.col("symbol").isNull()), lambda v: v == 0, "No null symbols", needs="symbol")
 
 
 def bad_price(low: float = 0, high: float = 100000) -> Column:
@@ -72,12 +76,12 @@ def bad_price(low: float = 0, high: float = 100000) -> Column:
 
 def price_range(low: float = 0, high: float = 100000) -> Check:
     """Rows whose price lies outside ``(low, high]``."""
-    return Check("price_range", F.count_if(bad_price(low, high)), lambda v: v == 0, "All prices in valid range")
+    return Check("price_range", F.count_if(bad_price(low, high)), lambda v: v == 0, "All prices in valid range", needs="price")
 
 
 def volume_positive() -> Check:
     """Rows with a negative volume; zero and null are fine."""
-    return Check("volume_positive", F.count_if(F.col("volume") < 0), lambda v: v == 0, "All volumes non-negative")
+    return Check("volume_positive", F.count_if(F.col("volume") < 0), lambda v: v == 0, "All volumes non-negative", needs="volume")
 
 
 def hours_since(as_of: datetime, latest: Column) -> Column:
@@ -90,7 +94,7 @@ def data_freshness(as_of: datetime, max_hours: float = 2) -> Check:
     metric = hours_since(as_of, F.max("processed_at"))
     label = f"{max_hours:g}"
     return Check("data_freshness", metric, lambda v: v < F.lit(float(max_hours)),
-                 f"Data is fresh (< {label} hours old)")
+                 f"Data is fresh (< {label} hours old)", needs="processed_at")
 
 
 def min_row_count(minimum: int = 10) -> Check:

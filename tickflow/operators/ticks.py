@@ -85,7 +85,9 @@ def with_event_time(ticks: DataFrame, source: str = "timestamp", out: str = "eve
     offsets are honoured, and unparsable text gives null, so the row joins no
     window instead of failing the query.
     """
-    return ticks.withColumn(out, F.col(source).try_cast("timestamp"))
+    # Text with a time alone would be cast to that time today.
+    dated = F.col(source).cast("string").rlike(r"^\s*\d{4}-\d{1,2}-\d{1,2}")
+    return ticks.withColumn(out, F.when(dated, F.col(source).try_cast("timestamp")))
 
 
 def parse_ticks(envelopes: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

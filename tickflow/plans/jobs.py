@@ -116,7 +116,6 @@ def append_batch_metrics(spark: SparkSession, root: str) -> DataFrame:
     target = f"{w.output('facts')}/stock_metrics"
     facts = _batch_facts(w)
     tables.append_metrics(facts, target, 0)
-    tables.append_metrics(facts, target, 0)
     return tables.read_appended(spark, target)
 
 
@@ -126,7 +125,7 @@ def archive_batch_bars(spark: SparkSession, root: str, as_of: datetime = EVALUAT
     bars = bar_ops.minute_bars(ticks.parse_ticks(w.envelopes()))
     path = tables.archive_batch(bars, w.output("archive"), 0, as_of)
     if path is None:
-        return spark.createDataFrame([], tables.read_archive(spark, "/nonexistent").schema)
+        return bars.limit(0)
     return tables.read_archive(spark, path)
 
 
@@ -260,7 +259,7 @@ def _check(spark: SparkSession, root: str, build) -> DataFrame:
 
 def check_schema_columns(spark: SparkSession, root: str) -> DataFrame:
     """The fact table has the four required columns (names only)."""
-    m = Warehouse(spark, root).metrics()
+    m = Warehouse(spark, root).stored_metrics()
     return quality.single_check(m.limit(0), quality.schema_columns(m))
 
 
@@ -315,8 +314,9 @@ def custom_checks(spark: SparkSession, root: str, as_of: datetime = EVALUATION_T
 def dq_suite(spark: SparkSession, root: str, as_of: datetime = EVALUATION_TIME) -> DataFrame:
     """The seven-check suite over the fact table and its mart, stored as JSON, read back."""
     w = Warehouse(spark, root)
-    metrics = w.metrics()
-    mart = models.symbol_daily(models.staged_metrics(metrics))
+    metrics = w.stored_metrics()
+    whole = metrics.withColumns({f.name: F.lit(None).cast(f.dataType) for f in METRICS.fields if f.name not in metrics.columns})
+    mart = models.symbol_daily(models.staged_metrics(whole))
     report = quality.quality_report(metrics, mart, as_of)
     path = tables.write_report(report, w.output("dq"), as_of, "suite")
     return spark.read.schema(SUITE_REPORT).json(path)
@@ -342,7 +342,7 @@ def run_quality_gate(spark: SparkSession, root: str, reports: str, as_of: dateti
     stored = spark.read.schema(GATE_REPORT).json(path)
     errors = stored.first()["errors"]
     if errors:
-        raise QualityGateFailed(f"DQ checks failed: {list(errors)} (report at {path})")
+        raise QualityGateFailed(f"the fact table has errors, see the report at {path}: {'; '.join(errors)}")
     return stored
 
 

@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickflow.schemas import DAG_RUNS, ENVELOPE, QUOTE, SYMBOL_UNIVERSE
+from tickflow.schemas import DAG_RUNS, ENVELOPE, METRICS, QUOTE, SYMBOL_UNIVERSE
 from tickflow.session import ensure_utc, new_run_dir, table_path
 from tickflow.sources.tables import read_metrics
 
@@ -29,21 +29,6 @@ def _typed(df: DataFrame, schema) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer tasks than the cluster has cores.
-
-    A table stored as one large row group scans in a single task, which then
-    parses and pre-aggregates alone. Such an input is redistributed round-robin
-    over the default parallelism; an input that already has enough splits (any
-    large table) is left as it is, so nothing extra is shuffled at scale.
-    Filters and column pruning still reach the scan below the exchange.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 @dataclass
 class Warehouse:
     spark: SparkSession
@@ -56,13 +41,19 @@ class Warehouse:
         return table_path(self.root, name)
 
     def envelopes(self) -> DataFrame:
-        return spread(_typed(self.spark.read.parquet(self.path("tick_envelopes")), ENVELOPE))
+        return _typed(self.spark.read.parquet(self.path("tick_envelopes")), ENVELOPE)
 
     def quotes(self) -> DataFrame:
-        return spread(_typed(self.spark.read.parquet(self.path("quote_polls")), QUOTE))
+        return _typed(self.spark.read.parquet(self.path("quote_polls")), QUOTE)
 
     def metrics(self) -> DataFrame:
-        return spread(read_metrics(self.spark, self.path("stock_metrics")))
+        return read_metrics(self.spark, self.path("stock_metrics"))
+
+    def stored_metrics(self) -> DataFrame:
+        """The fact table with the columns that it really has, for checks of the table itself."""
+        stored = self.spark.read.parquet(self.path("stock_metrics"))
+        types = {f.name: f.dataType for f in METRICS.fields}
+        return stored.select(*[F.col(f"`{c}`").cast(types.get(c, stored.schema[c].dataType)).alias(c) for c in stored.columns])
 
     def universe(self) -> DataFrame:
         return _typed(self.spark.read.parquet(self.path("symbol_universe")), SYMBOL_UNIVERSE)

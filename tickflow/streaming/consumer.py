@@ -120,6 +120,8 @@ class ConsumerSinks:
     facts: str
     markers: str
     clock: Callable[[], datetime] = field(default=utc_now)
+    facts_format: str = "parquet"
+    facts_options: dict = field(default_factory=dict)
 
     def written_at(self, batch: DataFrame, epoch_id: int) -> datetime:
         spark = batch.sparkSession
@@ -131,7 +133,7 @@ class ConsumerSinks:
         archive_batch(batch, self.archive_root, epoch_id, written_at, known_non_empty=True)
 
     def append(self, batch: DataFrame, epoch_id: int, written_at: datetime) -> None:
-        append_metrics(to_metrics(batch, ts_literal(written_at), epoch_id), self.facts, epoch_id)
+        append_metrics(to_metrics(batch, ts_literal(written_at), epoch_id), self.facts, epoch_id, self.facts_format, self.facts_options)
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         fan_out(batch, epoch_id, self)
