@@ -12,9 +12,10 @@ No group is compared pair by pair:
 2. In each bucket, all members are compared with a few hubs. Links then give
    components. A bucket inside one component needs nothing more, since further
    links can't change the result.
-3. In buckets that still touch several components, the members outside the
-   hub's component are compared with all members of other components. So no
-   candidate pair that could join two components goes unchecked.
+3. Documents in buckets that still touch several components are looked at by
+   their rarest shingles. Sets that are similar enough share one of them, so a
+   passage that many texts quote brings no texts together that differ otherwise,
+   and no pair that could join two components goes unchecked.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow.llm.common import free_name, keyed_rows, stored
@@ -105,18 +106,27 @@ def _sign(words: int):
     return run
 
 
-def _alike(least: float):
-    """Task function: the pairs (a, b) whose signatures agree in at least that share of values."""
+def _list_shingles(words: int):
+    """Task function: rows (id, text) to (id, hashes of the text's shingles)."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cache = _WordHashes()
         for batch in batches:
-            if len(batch):
-                x, y = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint32).reshape(len(batch), -1) for k in (2, 3))
-                yield pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"]).filter(pa.array((x == y).mean(axis=1) >= least))
+            for k, text in enumerate(batch.column(1)):
+                found = shingles(text.as_py(), words, cache).view(np.int64)
+                yield pa.record_batch([batch.column(0).slice(k, 1), pa.array([found], pa.list_(pa.int64()))], names=["id", "shingles"])
 
     return run
 
 
+def _differences(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Task function: pairs (a, b, signature, signature) to (a, b, number of values that differ)."""
+    for batch in batches:
+        if len(batch):
+            x, y = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint32).reshape(len(batch), -1) for k in (2, 3))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array((x != y).sum(axis=1), pa.int64())], ["a", "b", "differ"])
+
+
 def _compare(words: int, percent: int):
     """Task function: rows (hub, part, id, text), a hub's own row first, to links (a, b)."""
 
@@ -177,53 +187,78 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75, id_col:
     heads = full.groupBy("same").agg(F.min("id").alias("head"))
     sets = stored(full.select("id", "same").join(heads, "same").select("id", "head"), "equal-sets")
     single = full.join(sets.filter("id = head").select("id"), "id", "left_semi")
-    members = stored(single.select("id", F.explode("bands").alias("band")), "bands")
+    members = stored(single.select("id", F.col("n_shingles").alias("n"), F.explode("bands").alias("band")), "bands")
     crowded = members.groupBy("band").agg(F.min("id").alias("h0"), F.max("id").alias("h1"), F.min_by("id", F.xxhash64("id")).alias("h2"), F.max_by("id", F.xxhash64("id")).alias("h3")).filter("h0 < h1")
     crowded = stored(crowded, "buckets")
     signatures = single.select("id", "signature")
 
-    def compared(pairs: DataFrame, label: str) -> DataFrame:
-        """Links among ``pairs`` (a, b), after a look at the signatures."""
+    most = int((1 - percent / 100 + MARGIN) * 2 * PERMUTATIONS)  # values in which signatures of linked sets differ
+
+    def measured(pairs: DataFrame, label: str) -> DataFrame:
+        """``pairs`` (a, b) with the number of values in which their signatures differ."""
         # Sorted merges also where a side is small: the plan is the same at every size.
         x, y = signatures.toDF("a", "x").hint("merge"), signatures.toDF("b", "y").hint("merge")
-        alike = stored(pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(_alike(percent / 100 - MARGIN), "a long, b long"), label)
+        return stored(pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(_differences, "a long, b long, differ long"), label)
+
+    def linked(pairs: DataFrame, label: str) -> DataFrame:
+        """Links among measured ``pairs``."""
+        alike = pairs.filter(F.col("differ") <= most)
         # A hub with many partners is compared in several parts, each with a copy of it.
         degree = alike.groupBy("a").agg(F.ceil(F.count("*") / HUB_ROWS).cast("int").alias("parts"))
         dealt = alike.join(degree, "a").select(F.col("a").alias("hub"), F.pmod(F.xxhash64("b"), F.col("parts")).cast("int").alias("part"), F.lit(1).alias("own"), F.col("b").alias("id"))
         hubs = degree.select(F.col("a").alias("hub"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.lit(0).alias("own"), F.col("a").alias("id"))
         wanted = dealt.union(hubs)
         return stored(wanted.join(texts.hint("merge"), "id").select("hub", "part", "own", "id", "text").repartition("hub", "part").sortWithinPartitions("hub", "part", "own")
-                      .mapInArrow(_compare(words, percent), "a long, b long"), f"{label}-links")
+                      .mapInArrow(_compare(words, percent), "a long, b long"), label)
+
+    def pair(other: str) -> list[Column]:
+        return [F.least("id", other).alias("a"), F.greatest("id", other).alias("b")]
 
     hub = F.explode(F.array("h0", "h1", "h2", "h3")).alias("hub")
-    pairs = members.join(crowded.select("band", hub).distinct(), "band").filter("id <> hub").select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
-    pairs = stored(pairs, "hub-pairs")
-    links = compared(pairs, "hubs")
+    pairs = measured(members.join(crowded.select("band", hub).distinct(), "band").filter("id <> hub").select(*pair("hub")).distinct(), "hub-pairs")
+    links = linked(pairs, "hub-links")
     groups = connected(links)
 
     def regrouped() -> DataFrame:
         """Members of all crowded buckets with their group so far."""
-        return stored(members.join(crowded.select("band", "h0"), "band").join(groups, "id", "left").select("band", "id", "h0", F.coalesce("component", "id").alias("component")), "grouped")
+        return stored(members.join(crowded.select("band"), "band").join(groups, "id", "left")
+                      .select("band", "id", "n", F.coalesce("component", "id").alias("component")), "grouped")
+
+    def sizes_fit(n: str, m: str) -> Column:
+        """Whether sets of these sizes can be similar enough."""
+        return 100 * F.least(n, m) >= percent * F.greatest(n, m)
 
     # Buckets that still hold several groups get more hubs; most members that missed the first ones find a link here.
     grouped = regrouped()
-    chosen = [F.min_by(F.struct(F.col("id").alias("hub"), F.col("component").alias("hub_component")), F.xxhash64("id", F.lit(k))) for k in range(1, MORE_HUBS + 1)]
+    chosen = [F.min_by(F.struct(F.col("id").alias("hub"), F.col("n").alias("hub_n"), F.col("component").alias("hub_component")), F.xxhash64("id", F.lit(k))) for k in range(1, MORE_HUBS + 1)]
     split = grouped.groupBy("band").agg(F.array_distinct(F.array(*chosen)).alias("hubs"), (F.min("component") < F.max("component")).alias("open")).filter("open")
-    further = (grouped.join(split.select("band", F.inline("hubs")), "band").filter("component <> hub_component")
-               .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti"))
-    further = stored(further, "more-hub-pairs")
+    further = (grouped.join(split.select("band", F.inline("hubs")), "band").filter((F.col("component") != F.col("hub_component")) & sizes_fit("n", "hub_n"))
+               .select(*pair("hub")).distinct().join(pairs, ["a", "b"], "left_anti"))
+    further = measured(further, "more-hub-pairs")
     if further.limit(1).count():
-        links = links.union(compared(further, "more-hubs"))
+        links = links.union(linked(further, "more-hub-links"))
         groups = connected(links)
         grouped = regrouped()
-    # What the hubs left apart: members outside the group of the bucket's first hub, against all of other groups.
-    first = grouped.filter("id = h0").select("band", F.col("component").alias("main"))
-    apart = grouped.join(first, "band").filter("component <> main").select("band", F.col("id").alias("other"), F.col("component").alias("other_component"))
-    rest = (grouped.join(apart, "band").filter("component <> other_component")
-            .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct().join(pairs.union(further), ["a", "b"], "left_anti"))
-    rest = stored(rest, "rest-pairs")
+    # What the hubs left apart. Of a set's shingles in order of rarity, one that a similar enough set shares comes
+    # before the last ones that could make up the least intersection. Shingles of one document alone bring nothing.
+    split = grouped.groupBy("band").agg((F.min("component") < F.max("component")).alias("open")).filter("open")
+    unsettled = stored(grouped.join(split, "band", "left_semi").select("id", "n", "component").distinct(), "unsettled")
+    each = stored(texts.join(unsettled.hint("merge"), "id", "left_semi").mapInArrow(_list_shingles(words), "id long, shingles array<long>"), "shingles").select("id", F.explode("shingles").alias("shingle"))
+    common = each.groupBy("shingle").agg(F.count("*").alias("texts")).filter("texts > 1")
+    own = Window.partitionBy("id")
+    ranked = each.join(common, "shingle").withColumns({"shared": F.count("*").over(own), "place": F.row_number().over(own.orderBy("texts", "shingle"))})
+    least = F.floor((F.col("n") * percent + 99) / 100)
+    rare = stored(ranked.join(unsettled, "id").filter(F.col("place") <= F.col("shared") - least + 1).select("shingle", "id", "n", "component", (F.col("shared") - F.col("place") + 1).alias("left")), "rare-shingles")
+    largest = (rare.groupBy("shingle", "component").agg(F.count("*").alias("members"))
+               .groupBy("shingle").agg(F.max_by("component", F.struct("members", "component")).alias("main"), F.count("*").alias("groups")).filter("groups > 1"))
+    apart = rare.join(largest, "shingle").filter("component <> main").select("shingle", F.col("id").alias("other"), F.col("n").alias("other_n"), F.col("component").alias("other_component"), F.col("left").alias("other_left"))
+    # From the first shingle that two sets share on, both must have enough left for the least intersection.
+    enough = F.least("left", "other_left") * (100 + percent) >= (F.col("n") + F.col("other_n")) * percent
+    rest = (rare.join(apart, "shingle").filter((F.col("component") != F.col("other_component")) & enough)
+            .select(*pair("other")).distinct().join(pairs.union(further), ["a", "b"], "left_anti"))
+    rest = measured(rest, "rest-pairs")
     if rest.limit(1).count():
-        groups = connected(links.union(compared(rest, "rest")))
+        groups = connected(links.union(linked(rest, "rest-links")))
     # Equal sets may have members with smaller ids than the document that stood for them has links to.
     found = sets.join(groups.withColumnRenamed("id", "head"), "head", "left").select("id", F.coalesce("component", "head").alias("component"))
     return (signed.select("id", "n_shingles").join(found, "id", "left")
