@@ -38,8 +38,6 @@ BAND = 2
 CACHE_WORDS = 500_000
 #: A pair whose signatures agree in fewer of their values than this, less than the threshold, isn't compared in full: five standard deviations.
 MARGIN = 0.2
-#: Further hubs for buckets that the first ones leave in several groups.
-MORE_HUBS = 8
 #: Documents compared with one copy of a hub.
 HUB_ROWS = 256
 
@@ -219,26 +217,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75, id_col:
     links = linked(pairs, "hub-links")
     groups = connected(links)
 
-    def regrouped() -> DataFrame:
-        """Members of all crowded buckets with their group so far."""
-        return stored(members.join(crowded.select("band"), "band").join(groups, "id", "left")
-                      .select("band", "id", "n", F.coalesce("component", "id").alias("component")), "grouped")
-
-    def sizes_fit(n: str, m: str) -> Column:
-        """Whether sets of these sizes can be similar enough."""
-        return 100 * F.least(n, m) >= percent * F.greatest(n, m)
-
-    # Buckets that still hold several groups get more hubs; most members that missed the first ones find a link here.
-    grouped = regrouped()
-    chosen = [F.min_by(F.struct(F.col("id").alias("hub"), F.col("n").alias("hub_n"), F.col("component").alias("hub_component")), F.xxhash64("id", F.lit(k))) for k in range(1, MORE_HUBS + 1)]
-    split = grouped.groupBy("band").agg(F.array_distinct(F.array(*chosen)).alias("hubs"), (F.min("component") < F.max("component")).alias("open")).filter("open")
-    further = (grouped.join(split.select("band", F.inline("hubs")), "band").filter((F.col("component") != F.col("hub_component")) & sizes_fit("n", "hub_n"))
-               .select(*pair("hub")).distinct().join(pairs, ["a", "b"], "left_anti"))
-    further = measured(further, "more-hub-pairs")
-    if further.limit(1).count():
-        links = links.union(linked(further, "more-hub-links"))
-        groups = connected(links)
-        grouped = regrouped()
+    # Members of all crowded buckets with their group so far.
+    grouped = stored(members.join(crowded.select("band"), "band").join(groups, "id", "left").select("band", "id", "n", F.coalesce("component", "id").alias("component")), "grouped")
     # What the hubs left apart. Of a set's shingles in order of rarity, one that a similar enough set shares comes
     # before the last ones that could make up the least intersection. Shingles of one document alone bring nothing.
     split = grouped.groupBy("band").agg((F.min("component") < F.max("component")).alias("open")).filter("open")
@@ -255,7 +235,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75, id_col:
     # From the first shingle that two sets share on, both must have enough left for the least intersection.
     enough = F.least("left", "other_left") * (100 + percent) >= (F.col("n") + F.col("other_n")) * percent
     rest = (rare.join(apart, "shingle").filter((F.col("component") != F.col("other_component")) & enough)
-            .select(*pair("other")).distinct().join(pairs.union(further), ["a", "b"], "left_anti"))
+            .select(*pair("other")).distinct().join(pairs, ["a", "b"], "left_anti"))
     rest = measured(rest, "rest-pairs")
     if rest.limit(1).count():
         groups = connected(links.union(linked(rest, "rest-links")))
