@@ -144,3 +144,22 @@ def test_merge_latest_upserts_by_symbol_and_minute(spark):
                                      fact(5, "C", 5.0, processed=p)], METRICS)
     got = {r.symbol: r.id for r in models.merge_latest(stored, updates).collect()}
     assert got == {"A": 3, "B": 2, "C": 5}
+
+
+def test_reconciliation_matches_records_one_to_one(spark):
+    from tickflow.schemas import EXPORT_RECORD, METRICS
+
+    at = lambda day, hour: datetime(2026, 3, day, hour)
+    fact = lambda k, price, done: (k, "A", price, None, None, 1, 1, at(1, 12), done, "s")
+    facts = spark.createDataFrame([fact(1, 1.0, at(2, 0)), fact(2, 1.0, at(2, 0)), fact(3, float("nan"), at(2, 0)), fact(4, 2.0, at(2, 1)), fact(5, 3.0, at(4, 2))], METRICS)
+    record = lambda key, price: (f"processed/2026/03/{key}", "A", price, None, None, 1, 1, "2026-03-01T12:00:00", "s")
+    records = spark.createDataFrame([record("02", 1.0), record("02", float("nan")), record("02", float("nan")), record("03", 2.0)], EXPORT_RECORD)
+    got = {r.export_key[-2:]: tuple(r)[1:] for r in models.reconcile_exports(records, facts).collect()}
+    assert got == {"02": (3, 3, 1, "partial"), "03": (1, 1, 0, "complete"), "05": (0, 1, 1, "failed")}
+
+
+def test_sector_report_counts_active_symbols(spark):
+    day = datetime(2026, 3, 2)
+    mart = spark.createDataFrame([("A", day, 1.0), ("B", day, -0.5), ("C", day, None), ("a", day, 9.0), ("D", day, 9.0)], "symbol string, trade_date timestamp, avg_change_pct double")
+    universe = spark.createDataFrame([(s, s, "Tech", s != "D") for s in "ABCD"] + [("A", "A", "Tech", True)], "symbol string, company_name string, sector string, active boolean")
+    assert [tuple(r) for r in models.sector_daily(mart, universe).collect()] == [("Tech", day, 3, 1, 1, 0.25)]

@@ -164,3 +164,31 @@ def test_change_pct_from_rounded_prices(spark):
     assert got[1] is None and got[2] is None
     assert got[0] == 0.0312  # (32.01 - 32.0) / 32.0 * 100 = 0.031249999999993783 in doubles
     assert T.DoubleType() == ticks.change_pct(df).schema["change_pct"].dataType
+
+
+def test_parse_checks_the_type_of_each_field(spark):
+    """Values made up to hold a wrong type, or text around the object."""
+    values = ['{"symbol":123,"price":1.5,"timestamp":20260302,"source":{"a":1}}', '{"symbol":"123","price":"Infinity","source":"[x"}',
+              '{"symbol":"A","price":2.5} trailing', '[{"symbol":"A"}]', '{"symbol":"B","price":NaN,"source":"\\"symbol\\": 5"}', '{"symbol" : true, "price":"NaN", "timestamp":"12:30:00"}']
+    rows = ticks.parse_ticks(envelopes(spark, values), keep=("offset",)).orderBy("offset").collect()
+    assert [(r.symbol, r.source, r.timestamp) for r in rows] == [(None, None, None), ("123", "[x", None), (None, None, None), (None, None, None), ("B", '"symbol": 5', None), (None, None, "12:30:00")]
+    assert [str(r.price) for r in rows] == ["1.5", "None", "None", "None", "nan", "None"]
+    assert all(r.event_time is None for r in rows)
+
+
+def test_records_hold_a_bare_nan_and_are_parsed_once(spark):
+    parsed = ticks.parse_ticks(envelopes(spark, ['{"symbol":"A","price":NaN}']))
+    value = bytes(ticks.encode_ticks(parsed).first()["value"]).decode()
+    assert '"price":NaN,' in value
+    plan = ticks.ingest_rate(parsed)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") + plan.count("jsontostructs") == 1
+
+
+def test_daily_ohlc_counts_a_record_once_and_skips_simulated_ticks(spark):
+    day = "2026-03-02T"
+    values = [f'{{"symbol":"A","price":{p},"timestamp":"{day}{t}","source":{s}}}' for p, t, s in
+              [(5.0, "10:00:00", '"live"'), (9.0, "09:00:00", "null"), (1.0, "11:00:00", '"live"'), (99.0, "12:00:00", '"simulated"'), ("NaN", "13:00:00", '"live"')]]
+    df = envelopes(spark, values)
+    parsed = ticks.parse_ticks(df.union(df), keep=("topic", "partition", "offset"))
+    row = ticks.daily_ohlc(parsed).collect()
+    assert [tuple(r)[2:] for r in row] == [(9.0, 9.0, 1.0, 1.0, 3)]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow.functions.numeric import ExactMean, exact_mean_aggregate, nan_to_null, round_decimal_text
-from tickflow.functions.text import iso_text, ts_literal
+from tickflow.functions.text import iso_text, partition_key, ts_literal
 from tickflow.schemas import DAILY_FIELDS, EXPORT_FIELDS, METRICS_FIELDS
 
 STAGING_VIEW = "stg_stock_metrics"
@@ -97,9 +97,9 @@ def order_export(metrics: DataFrame) -> DataFrame:
     return metrics.orderBy(F.col("event_time").asc_nulls_last(), F.col("symbol").asc_nulls_last())
 
 
-def export_records(metrics: DataFrame) -> DataFrame:
-    """Export rows with ``event_time`` as zone-less ISO text."""
-    return metrics.select(*[iso_text(F.col(c)).alias(c) if c == "event_time" else F.col(c) for c in EXPORT_FIELDS])
+def export_records(metrics: DataFrame, *keep: str) -> DataFrame:
+    """Export rows with ``event_time`` as zone-less ISO text, and the columns named in ``keep``."""
+    return metrics.select(*keep, *[iso_text(F.col(c)).alias(c) if c == "event_time" else F.col(c) for c in EXPORT_FIELDS])
 
 
 def latest_snapshots(metrics: DataFrame, keys: tuple[str, ...] = ("symbol", "event_time")) -> DataFrame:
@@ -185,3 +185,34 @@ def session_gaps(metrics: DataFrame, open_minute: int = SESSION_OPEN_MINUTE,
         (F.col("trade_date") + F.make_dt_interval(mins=F.col("_first"))).alias("first_bar"),
         (F.col("trade_date") + F.make_dt_interval(mins=F.col("_last"))).alias("last_bar"),
     )
+
+
+def reconcile_exports(records: DataFrame, metrics: DataFrame) -> DataFrame:
+    """Per nightly export: written records against the fact rows that belong to it.
+
+    A fact row belongs to the export of the first 01:00 UTC after its
+    ``processed_at``. ``missing_rows`` counts fact rows without a record of
+    their own with equal fields (null equals null, NaN equals NaN), so a record
+    written twice doesn't hide a lost one. ``status`` is ``failed`` without any
+    record, ``partial`` with missing rows, else ``complete``.
+    """
+    run_day = F.date_trunc("day", F.col("processed_at") + F.expr("INTERVAL 23 HOURS"))
+    due = export_records(metrics.filter(F.col("processed_at").isNotNull()).select(*EXPORT_FIELDS, run_day.alias("_run")), "_run")
+    due = due.select(partition_key("processed", F.col("_run")).alias("export_key"), *EXPORT_FIELDS, F.lit(0).alias("_written"), F.lit(1).alias("_due"))
+    written = records.filter(F.col("export_key").isNotNull()).select("export_key", *EXPORT_FIELDS, F.lit(1).alias("_written"), F.lit(0).alias("_due"))
+    equal = written.unionByName(due).groupBy("export_key", *EXPORT_FIELDS).agg(F.sum("_written").alias("w"), F.sum("_due").alias("d"))
+    counts = equal.groupBy("export_key").agg(F.sum("w").alias("exported_rows"), F.sum("d").alias("fact_rows"), F.sum(F.greatest(F.col("d") - F.col("w"), F.lit(0))).alias("missing_rows"))
+    return counts.withColumn("status", F.when(F.col("exported_rows") == 0, "failed").when(F.col("missing_rows") > 0, "partial").otherwise("complete"))
+
+
+def sector_daily(mart: DataFrame, universe: DataFrame) -> DataFrame:
+    """Per sector and day: symbols in the daily mart, how many rose and fell, and their mean change.
+
+    Only active symbols of the universe count, matched as exact text. The mean
+    is unweighted, exact and rounded to 4 places; null changes are left out.
+    """
+    sectors = universe.filter(F.col("active") & F.col("symbol").isNotNull()).select("symbol", "sector").distinct()
+    change = F.col("avg_change_pct")
+    report = exact_mean_aggregate(mart.select("symbol", "trade_date", change.alias("_change")).join(sectors, "symbol"), ["sector", "trade_date"], [ExactMean("avg_change_pct", F.col("_change"), 4)],
+                                  [F.count(F.lit(1)).alias("symbols"), F.count_if(F.col("_change") > 0).alias("advancers"), F.count_if(F.col("_change") < 0).alias("decliners")])
+    return report.select("sector", "trade_date", "symbols", "advancers", "decliners", "avg_change_pct")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickflow.functions.numeric import finite, round_columns
 from tickflow.functions.text import iso_text
@@ -90,34 +91,72 @@ def with_event_time(ticks: DataFrame, source: str = "timestamp", out: str = "eve
     return ticks.withColumn(out, F.when(dated, F.col(source).try_cast("timestamp")))
 
 
+def _text_field(name: str) -> Column:
+    """A parsed text field, null where the JSON holds a number, a boolean, a list or an object instead."""
+    text = F.col(f"_tick.{name}")
+    # Only text that looks like another type is checked against the record. Quotes inside texts are escaped, so the pattern meets keys only.
+    other_type = text.rlike(r"^(?:[-+0-9.eE]+|true|false|[\[{].*)$") & F.col("_json").rlike(rf'(?<!\\)"{name}"\s*:\s*[^"\s]')
+    return F.when(text.isNull() | ~other_type, text).alias(name)
+
+
+def _number_field(name: str) -> Column:
+    """A parsed double, null where the JSON holds the text ``"NaN"`` or ``"Infinity"`` instead of the bare word."""
+    number = F.col(f"_tick.{name}")
+    quoted = ~finite(number) & F.col("_json").rlike(rf'(?<!\\)"{name}"\s*:\s*"')
+    return F.when(number.isNull() | ~quoted, number).alias(name)
+
+
 def parse_ticks(envelopes: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Decode each record's UTF-8 JSON value against the fixed tick schema.
 
     Missing, null or wrongly typed fields become null, unknown fields are
-    ignored, and a null, empty or non-JSON value gives every field null. The
-    broker time is kept as ``kafka_ts``; ``event_time`` comes from the
-    payload. ``keep`` names envelope columns to carry along (e.g. offsets).
+    ignored, and a value that is null, empty or no JSON object (text after the
+    object included) gives every field null. The broker time is kept as
+    ``kafka_ts``; ``event_time`` comes from the payload. ``keep`` names envelope
+    columns to carry along (e.g. offsets).
     """
-    data = F.from_json(F.col("value").cast("string"), TICK)
-    parsed = envelopes.select(*[F.col(c) for c in keep], data.alias("_tick"),
-                              F.col("timestamp").alias("kafka_ts"))
-    flat = parsed.select(*[F.col(c) for c in keep],
-                         *[F.col(f"_tick.{f}").alias(f) for f in TICK_FIELDS],
-                         F.col("kafka_ts"))
-    return with_event_time(flat)
+    text = F.col("value").cast("string")
+    data = F.when(text.rlike(r"^\s*\{") & text.rlike(r"\}\s*$"), F.from_json(text, TICK))
+    # Behind a generator the record is parsed once, also when a later filter uses its fields.
+    parsed = envelopes.select(*keep, F.col("timestamp").alias("kafka_ts"), text.alias("_json"), F.explode(F.array(data)).alias("_tick"))
+    kinds = {T.StringType(): _text_field, T.DoubleType(): _number_field}
+    fields = [kinds[f.dataType](f.name) if f.dataType in kinds else F.col(f"_tick.{f.name}").alias(f.name) for f in TICK.fields]
+    return with_event_time(parsed.select(*keep, *fields, "kafka_ts"))
 
 
 def encode_ticks(ticks: DataFrame) -> DataFrame:
     """Broker records of ticks: key the UTF-8 symbol, value the JSON tick.
 
     The value holds the eight tick fields with nulls written explicitly;
-    doubles are written in shortest round-trip form and NaN as ``NaN``, so
-    :func:`parse_ticks` gives the same fields back.
+    doubles are written in shortest round-trip form and NaN as a bare ``NaN``,
+    so :func:`parse_ticks` gives the same fields back.
     """
-    value = F.to_json(F.struct(*[F.col(f) for f in TICK_FIELDS]), {"ignoreNullFields": "false"})
+    quoted = F.to_json(F.struct(*[F.col(f) for f in TICK_FIELDS]), {"ignoreNullFields": "false"})
+    value = F.regexp_replace(quoted, r'(?<!\\)("(?:price|previous_close|change_pct)":)"(NaN|-?Infinity)"', "$1$2")
     return ticks.select(F.col("symbol").cast("binary").alias("key"), value.cast("binary").alias("value"))
 
 
+def daily_ohlc(ticks: DataFrame) -> DataFrame:
+    """Open, high, low and close of each symbol and UTC day, from single ticks.
+
+    ``ticks`` are parsed with their record identity (topic, partition, offset).
+    Simulated ticks and those without a symbol, event time or price don't
+    count. Ticks are ordered by event time, then broker time and identity;
+    ``tick_count`` counts a record once however often it was delivered.
+    """
+    usable = ticks.filter(F.col("symbol").isNotNull() & F.col("event_time").isNotNull() & F.col("price").isNotNull() & ~F.isnan("price")
+                          & ~F.col("source").eqNullSafe("simulated"))
+    record = F.struct("topic", "partition", "offset")
+    order = F.struct("event_time", "kafka_ts", "topic", "partition", "offset")
+    # One row per record first, so that the count needs no set of all identities in a group.
+    once = usable.groupBy("symbol", F.date_trunc("day", "event_time").alias("trade_date"), record.alias("record")).agg(
+        F.min(F.struct(order.alias("at"), "price")).alias("first"), F.max(F.struct(order.alias("at"), "price")).alias("last"),
+        F.max("price").alias("high"), F.min("price").alias("low"))
+    return once.groupBy("symbol", "trade_date").agg(
+        F.min("first")["price"].alias("open_price"), F.max("high").alias("high_price"), F.min("low").alias("low_price"),
+        F.max("last")["price"].alias("close_price"), F.count("*").alias("tick_count"))
+
+
 def ingest_rate(ticks: DataFrame) -> DataFrame:
     """Number of ticks, seconds between first and last event time, ticks per minute.
 

@@ -90,6 +90,11 @@ def redeliveries(spark: SparkSession, root: str) -> DataFrame:
     return ticks.redelivered_records(Warehouse(spark, root).envelopes())
 
 
+def daily_candles(spark: SparkSession, root: str) -> DataFrame:
+    """Each symbol's daily open, high, low and close from the single ticks, which means of minutes can't give."""
+    return ticks.daily_ohlc(ticks.parse_ticks(Warehouse(spark, root).envelopes(), keep=("topic", "partition", "offset")))
+
+
 # ---------------------------------------------------------------- bars
 
 def batch_minute_bars(spark: SparkSession, root: str) -> DataFrame:
@@ -155,6 +160,12 @@ def refresh_daily_mart(spark: SparkSession, root: str) -> DataFrame:
     return tables.read_mart(spark, target)
 
 
+def sector_report(spark: SparkSession, root: str) -> DataFrame:
+    """Risers, fallers and mean change per sector and day, from the stored mart under its SQL name ``mart_symbol_daily``."""
+    refresh_daily_mart(spark, root).createOrReplaceTempView("mart_symbol_daily")
+    return models.sector_daily(spark.table("mart_symbol_daily"), Warehouse(spark, root).universe())
+
+
 def incremental_mart(spark: SparkSession, root: str, cutoff: datetime = MERGE_CUTOFF) -> DataFrame:
     """Build the mart from rows processed before ``cutoff``, then merge in the rest.
 
@@ -250,6 +261,12 @@ def export_backfill(spark: SparkSession, root: str) -> DataFrame:
     return stored.drop("as_of")
 
 
+def export_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Which nightly exports failed or miss fact rows."""
+    w = Warehouse(spark, root)
+    return models.reconcile_exports(w.export_records(), w.metrics())
+
+
 # ---------------------------------------------------------------- quality
 
 def _check(spark: SparkSession, root: str, build) -> DataFrame:

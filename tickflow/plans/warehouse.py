@@ -2,7 +2,8 @@
 
 A warehouse folder holds one Parquet table per relation, ``<name>.parquet``:
 ``tick_envelopes`` (the landed tick topic), ``quote_polls``, ``stock_metrics``
-(the fact table), ``symbol_universe`` and ``dag_runs`` (the scheduler log).
+(the fact table), ``symbol_universe``, ``dag_runs`` (the scheduler log) and
+``export_records`` (the records of all nightly exports).
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickflow.schemas import DAG_RUNS, ENVELOPE, METRICS, QUOTE, SYMBOL_UNIVERSE
+from tickflow.schemas import DAG_RUNS, ENVELOPE, EXPORT_RECORD, METRICS, QUOTE, SYMBOL_UNIVERSE
 from tickflow.session import ensure_utc, new_run_dir, table_path
 from tickflow.sources.tables import read_metrics
 
@@ -61,6 +62,9 @@ class Warehouse:
     def dag_runs(self) -> DataFrame:
         return _typed(self.spark.read.parquet(self.path("dag_runs")), DAG_RUNS)
 
+    def export_records(self) -> DataFrame:
+        return _typed(self.spark.read.parquet(self.path("export_records")), EXPORT_RECORD)
+
     def output(self, label: str) -> str:
         """A fresh folder for this run's output under the checkpoint root."""
         return new_run_dir(self.spark, label)

@@ -85,6 +85,10 @@ DAILY_FIELDS = [f.name for f in DAILY.fields]
 EXPORT_FIELDS = ["symbol", "price", "previous_close", "change_pct", "volume",
                  "market_cap", "event_time", "source"]
 
+# A record of a written nightly export, with the export's folder.
+EXPORT_RECORD = T.StructType([T.StructField("export_key", T.StringType())] + [
+    T.StructField(f, T.StringType() if f == "event_time" else METRICS[f].dataType) for f in EXPORT_FIELDS])
+
 # One data-quality check result.
 CHECK = T.StructType([
     T.StructField("check", T.StringType()),
