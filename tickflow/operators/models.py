@@ -136,10 +136,15 @@ def merge_daily(stored: DataFrame, metrics: DataFrame, changed: DataFrame) -> Da
     """Upsert the symbol-days touched by ``changed`` rows into a stored mart.
 
     Touched keys are recomputed from every fact row of those keys (a semi join
-    on the keys), untouched mart rows are kept as they were.
+    on the keys), untouched mart rows are kept as they were. The first and last
+    touched day limit the scan of the fact table.
     """
     keys = touched_days(changed)
-    staged = staged_metrics(metrics).withColumn("_day", F.date_trunc("day", F.col("event_time")))
+    first, last = keys.agg(F.min(F.unix_micros("trade_date")), F.max(F.unix_micros("trade_date"))).first()
+    if first is None:  # nothing that a day's row could change
+        return stored.select(*DAILY_FIELDS)
+    span = metrics.filter(F.col("event_time").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last + 86_400_000_000 - 1))))
+    staged = staged_metrics(span).withColumn("_day", F.date_trunc("day", F.col("event_time")))
     affected = (staged.join(keys.withColumnRenamed("trade_date", "_day"), on=["symbol", "_day"], how="left_semi")
                 .drop("_day"))
     fresh = symbol_daily(affected)
