@@ -8,7 +8,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from tickflow.operators.bars import minute_bars, to_metrics
+from tickflow.operators.bars import corrected_bars, minute_bars, to_metrics
 from tickflow.schemas import TICK
 
 TICK_TIMED = TICK.add("event_time", "timestamp")
@@ -53,6 +53,16 @@ def test_to_metrics_stores_zero_as_null(spark):
     assert (b.price, b.volume, b.market_cap, b.source) == (2.0, 7, 10 ** 12, "spark_stream")
     assert b.event_time == datetime(2026, 3, 2, 0, 0) and b.processed_at == datetime(2026, 3, 2, 0, 1, 10)
     again = {r.symbol: r.id for r in to_metrics(bars, F.current_timestamp(), 3).collect()}
-    assert again == {"A": a.id, "B": b.id}
+    assert again == {"A": a.id, "B": b.id} and a.id != b.id
+    assert not set(again.values()) & {r.id for r in to_metrics(bars, F.current_timestamp(), 4).collect()}
     kept = {r.symbol: r for r in to_metrics(bars, F.current_timestamp(), 3, zero_as_null=False).collect()}
     assert kept["A"].price == 0.0
+
+
+def test_corrected_bars_count_each_record_once(spark):
+    at = datetime(2026, 3, 2, 0, 0, 1)
+    rows = [("A", 1.0, 0), ("A", 1.0, 0), ("A", 1.0, 1), ("A", 4.0, 2)]  # the first record was delivered twice
+    records = spark.createDataFrame([(s, p, p, 0.0, 1, 1, at, "t", 0, k) for s, p, k in rows],
+                                    "symbol string, price double, previous_close double, change_pct double, volume long, market_cap long, event_time timestamp, topic string, partition int, offset long")
+    bar = corrected_bars(records).first()
+    assert (bar.event_count, bar.avg_price) == (3, 2.0)

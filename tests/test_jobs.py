@@ -164,6 +164,13 @@ def test_no_pairwise_joins(spark, small, job):
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
 
 
+def test_custom_checks_report_in_order(spark, small):
+    rows = jobs.custom_checks(spark, small).orderBy("ordinal").collect()
+    assert [r.ordinal for r in rows] == list(range(9))
+    ids = [r.id for r in Warehouse(spark, small).metrics().collect()]
+    assert rows[-1].check == "unique_ids" and int(rows[-1].value) == len(ids) - len(set(ids))
+
+
 def test_bars_and_mart_aggregate_map_side(spark, small):
     from tickflow.operators.models import daily_mart
 

@@ -128,9 +128,11 @@ def test_session_gaps(spark):
             (4, "A", 1.0, None, None, None, None, at(21, 0), at(21, 1), "s"),     # after the session
             (5, "B", 1.0, None, None, None, None, at(19, 59), at(20, 0), "s"),
             (6, None, 1.0, None, None, None, None, at(15, 0), at(15, 1), "s")]
-    got = {r.symbol: r for r in models.session_gaps(spark.createDataFrame(rows, METRICS)).collect()}
-    a, b = got["A"], got["B"]
-    assert set(got) == {"A", "B"}
+    universe = spark.createDataFrame([("A", True), ("QUIET", True), ("RETIRED", False)], "symbol string, active boolean")
+    got = {r.symbol: r for r in models.session_gaps(spark.createDataFrame(rows, METRICS), universe).collect()}
+    a, b, quiet = got["A"], got["B"], got["QUIET"]
+    assert set(got) == {"A", "B", "QUIET"}
+    assert (quiet.trade_date, quiet.bar_minutes, quiet.missing_minutes, quiet.longest_gap_minutes, quiet.first_bar) == (day, 0, 390, 390, None)
     assert (a.bar_minutes, a.missing_minutes, a.longest_gap_minutes) == (2, 388, 359)
     assert (a.first_bar, a.last_bar) == (at(13, 30), at(14, 0))
     assert (b.bar_minutes, b.longest_gap_minutes, b.first_bar) == (1, 389, at(19, 59))

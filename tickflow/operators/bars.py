@@ -6,7 +6,7 @@ gives a stateful windowed aggregate whose state is bounded by the watermark.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow.functions.numeric import ExactMean, add_mean_inputs, finish_means, mean_partials
@@ -66,14 +66,18 @@ def _zero_as_null(c: Column, enabled: bool) -> Column:
 
 
 def metric_id(epoch_id: Column | int) -> Column:
-    """A stable id of a bar row: a 63-bit hash of (symbol, window start, epoch).
+    """A unique id of a bar row: its epoch, one of 32,768 buckets and its place there.
 
-    The same epoch written again gets the same ids, so a replay replaces rows
-    instead of adding new ones.
+    Places follow window start and symbol, which no two bars of an epoch share,
+    so the same epoch written again gets the same ids and a replay replaces rows
+    instead of adding new ones. An epoch may hold about 30 billion bars; one with a
+    full bucket fails instead of repeating an id.
     """
     epoch = epoch_id if isinstance(epoch_id, Column) else F.lit(int(epoch_id))
-    h = F.xxhash64(F.coalesce(F.col("symbol"), F.lit("\u0000null")), F.col("window_start"), epoch.cast("long"))
-    return h.bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF))
+    bucket = F.pmod(F.xxhash64("window_start", "symbol"), F.lit(1 << 15))
+    place = F.row_number().over(Window.partitionBy(bucket).orderBy("window_start", "symbol")) - 1
+    whole = F.shiftleft(epoch.cast("long"), 35) + F.shiftleft(bucket, 20) + place
+    return F.when(place < 1 << 20, whole).otherwise(F.raise_error(F.lit("more bars in one epoch than it has ids for")).cast("long"))
 
 
 def to_metrics(bars: DataFrame, processed_at: Column, epoch_id: Column | int = 0,
@@ -99,3 +103,13 @@ def to_metrics(bars: DataFrame, processed_at: Column, epoch_id: Column | int = 0
         processed_at.cast("timestamp").alias("processed_at"),
         F.lit("spark_stream").alias("source"),
     ).select(*METRICS_FIELDS)
+
+
+def corrected_bars(ticks: DataFrame, duration: str = "1 minute") -> DataFrame:
+    """Bars over all ticks, however late, with each broker record counted once.
+
+    ``ticks`` carry their record's ``topic``, ``partition`` and ``offset``. A
+    stream drops ticks that arrive after their window has closed and counts a
+    redelivered record again; these bars do neither.
+    """
+    return minute_bars(ticks.dropDuplicates(["topic", "partition", "offset"]), duration)

@@ -156,7 +156,7 @@ SESSION_OPEN_MINUTE = 13 * 60 + 30   # 13:30 UTC
 SESSION_CLOSE_MINUTE = 20 * 60       # 20:00 UTC
 
 
-def session_gaps(metrics: DataFrame, open_minute: int = SESSION_OPEN_MINUTE,
+def session_gaps(metrics: DataFrame, universe: DataFrame, open_minute: int = SESSION_OPEN_MINUTE,
                  close_minute: int = SESSION_CLOSE_MINUTE) -> DataFrame:
     """Per (symbol, UTC day): session minutes with a stored bar and the longest run without one.
 
@@ -164,9 +164,10 @@ def session_gaps(metrics: DataFrame, open_minute: int = SESSION_OPEN_MINUTE,
     (13:30 to 20:00 by default, 390 minutes). Only fact rows with a symbol and
     an event time inside the session count; repeated snapshots of a minute
     count once. ``longest_gap_minutes`` includes the stretches before the first
-    and after the last bar of the session. Symbol-days without any session bar
-    are absent (there is nothing to report them from). Windows are partitioned
-    by (symbol, day), so no partition exceeds one session's minutes.
+    and after the last bar of the session. On a day on which any symbol has a
+    session bar, each active symbol of ``universe`` without one is listed as well,
+    with the whole session missing. Windows are partitioned by (symbol, day), so
+    no partition exceeds one session's minutes.
     """
     minute_of_day = F.hour("event_time") * 60 + F.minute("event_time")
     minutes = (metrics.filter(F.col("symbol").isNotNull())
@@ -183,13 +184,24 @@ def session_gaps(metrics: DataFrame, open_minute: int = SESSION_OPEN_MINUTE,
         F.max("_m").alias("_last"),
     )
     tail = F.lit(close_minute - 1) - F.col("_last")
-    return per_day.select(
+    found = per_day.select(
         "symbol", "trade_date", "bar_minutes",
         (F.lit(close_minute - open_minute) - F.col("bar_minutes")).alias("missing_minutes"),
         F.greatest(F.col("_inner"), tail).cast("long").alias("longest_gap_minutes"),
         (F.col("trade_date") + F.make_dt_interval(mins=F.col("_first"))).alias("first_bar"),
         (F.col("trade_date") + F.make_dt_interval(mins=F.col("_last"))).alias("last_bar"),
     )
+    first, last = found.agg(F.min(F.to_date("trade_date")), F.max(F.to_date("trade_date"))).first()
+    if first is None:
+        return found
+    session = F.lit(close_minute - open_minute)
+    days = F.explode(F.sequence(F.lit(first), F.lit(last)).cast("array<timestamp>")).alias("trade_date")
+    silent = (universe.filter(F.col("active") & F.col("symbol").isNotNull()).select("symbol").distinct().select("symbol", days)
+              .join(found.select("trade_date").distinct(), "trade_date", "left_semi")
+              .join(found, ["symbol", "trade_date"], "left_anti")
+              .select("symbol", "trade_date", F.lit(0).cast("long").alias("bar_minutes"), session.cast("long").alias("missing_minutes"),
+                      session.cast("long").alias("longest_gap_minutes"), F.lit(None).cast("timestamp").alias("first_bar"), F.lit(None).cast("timestamp").alias("last_bar")))
+    return found.unionByName(silent)
 
 
 def reconcile_exports(records: DataFrame, metrics: DataFrame) -> DataFrame:

@@ -113,10 +113,7 @@ def _batch_facts(w: Warehouse) -> DataFrame:
 
 
 def append_batch_metrics(spark: SparkSession, root: str) -> DataFrame:
-    """Bars of all ticks appended to a fact table as epoch 0, written twice, read back.
-
-    The second write of the same epoch replaces the first, so one copy remains.
-    """
+    """Bars of all ticks appended to a fact table as epoch 0, read back."""
     w = Warehouse(spark, root)
     target = f"{w.output('facts')}/stock_metrics"
     facts = _batch_facts(w)
@@ -134,6 +131,20 @@ def archive_batch_bars(spark: SparkSession, root: str, as_of: datetime = EVALUAT
     return tables.read_archive(spark, path)
 
 
+def correct_stored_bars(spark: SparkSession, root: str, stored: DataFrame, epoch_id: int, processed_at: datetime) -> DataFrame:
+    """The ``stored`` bars with the ticks that the stream dropped and without redelivered records, as a new table.
+
+    One row per symbol and minute. The corrected bars come from the whole topic
+    under ``epoch_id``, which the stream must not have used, and win over those
+    stored before ``processed_at``.
+    """
+    w = Warehouse(spark, root)
+    bars = bar_ops.corrected_bars(ticks.parse_ticks(w.envelopes(), keep=("topic", "partition", "offset")))
+    table = tables.VersionedTable(spark, f"{w.output('corrected')}/stock_metrics_latest", METRICS)
+    table.replace(models.merge_latest(stored, bar_ops.to_metrics(bars, ts_literal(processed_at), epoch_id)))
+    return table.read()
+
+
 def daily_summary_from_ticks(spark: SparkSession, root: str) -> DataFrame:
     """End to end: raw tick topic -> bars -> fact rows -> staging -> daily mart."""
     return models.daily_mart(_batch_facts(Warehouse(spark, root)))
@@ -227,8 +238,9 @@ def export_backfill(spark: SparkSession, root: str) -> DataFrame:
     as_of``. Each fact row can only belong to runs on its own processing day
     or the next, so the rows are joined to runs on those two candidate days
     (an equi-join) and then filtered exactly, instead of pairing every row
-    with every run. The whole backfill is written once as a table; each
-    export day's folder then receives that day's latest run.
+    with every run. The whole backfill is written once as a table partitioned
+    by export day; each day's folder then receives that day's latest run, read
+    from its own partition alone.
     """
     w = Warehouse(spark, root)
     out = w.output("export-backfill")
@@ -246,13 +258,13 @@ def export_backfill(spark: SparkSession, root: str) -> DataFrame:
             .select("run_key", "export_key", "id", "symbol", "price", "previous_close", "change_pct",
                     "volume", "market_cap", "event_time", "source", "as_of"))
     log = f"{out}/backfill"
-    rows.write.mode("overwrite").parquet(log)
-    stored = spark.read.parquet(log)
+    rows.write.partitionBy("export_key").parquet(log)
+    stored = spark.read.schema(rows.schema).parquet(log).select(*rows.columns)
     latest = (stored.groupBy("export_key").agg(F.max_by("run_key", F.struct("as_of", "run_key")).alias("run_key")))
     days = latest.collect()  # one small row per export day
 
     def write_day(row) -> None:
-        day = stored.filter(F.col("run_key") == row["run_key"])
+        day = stored.filter((F.col("export_key") == row["export_key"]) & (F.col("run_key") == row["run_key"]))
         tables.write_json_lines(models.export_records(models.order_export(day)), f"{out}/{row['export_key']}")
 
     # the day folders are independent Spark jobs; submit them concurrently
@@ -312,20 +324,21 @@ def check_symbol_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def custom_checks(spark: SparkSession, root: str, as_of: datetime = EVALUATION_TIME) -> DataFrame:
-    """Any list of metric/predicate checks evaluated in one pass over the fact table.
+    """The six suite checks plus three more: no missing event times, at most 5% of rows without a change percent, and no repeated ids.
 
-    Here the six suite checks plus three more: no missing event times, no
-    duplicate ids, and at most 5% of rows without a change percent.
+    Counting distinct ids shuffles every id, so that check has a pass of its own
+    and the others stay one aggregate that is combined before the shuffle.
     """
     m = Warehouse(spark, root).metrics()
     extra = [
         quality.Check("no_null_event_time", F.count_if(F.col("event_time").isNull()), lambda v: v == 0,
                       "No null event times"),
-        quality.Check("unique_ids", F.count(F.lit(1)) - F.count_distinct("id"), lambda v: v == 0, "Ids are unique"),
         quality.Check("change_pct_coverage", F.avg(F.col("change_pct").isNull().cast("double")),
                       lambda v: v <= 0.05, "At most 5% of rows lack a change percent"),
     ]
-    return quality.run_checks(m, quality.fact_checks(m, as_of) + extra)
+    one_pass = quality.fact_checks(m, as_of) + extra
+    unique = quality.Check("unique_ids", F.count("id") - F.count_distinct("id"), lambda v: v == 0, "Ids are unique")
+    return quality.run_checks(m, one_pass).unionByName(quality.run_checks(m, [unique], first_ordinal=len(one_pass)))
 
 
 def dq_suite(spark: SparkSession, root: str, as_of: datetime = EVALUATION_TIME) -> DataFrame:
@@ -379,4 +392,5 @@ def symbol_freshness(spark: SparkSession, root: str, as_of: datetime = EVALUATIO
 
 def trading_session_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Per symbol and day: session minutes with a stored bar, missing minutes and the longest gap."""
-    return models.session_gaps(Warehouse(spark, root).metrics())
+    w = Warehouse(spark, root)
+    return models.session_gaps(w.metrics(), w.universe())

@@ -1,4 +1,4 @@
--- Per (symbol, UTC day): session minutes (13:30-20:00) with a stored bar and the longest run without one.
+-- Per (symbol, UTC day): session minutes (13:30-20:00) with a stored bar and the longest run without one; active symbols also where they have none.
 WITH minutes AS (
     SELECT DISTINCT symbol,
            date_trunc('day', event_time AT TIME ZONE 'UTC') AS trade_date,
@@ -18,3 +18,7 @@ SELECT symbol, trade_date, bar_minutes, 390 - bar_minutes AS missing_minutes,
        trade_date + to_minutes(CAST(first_m AS BIGINT)) AS first_bar,
        trade_date + to_minutes(CAST(last_m AS BIGINT)) AS last_bar
 FROM per_day
+UNION ALL
+SELECT u.symbol, d.trade_date, 0, 390, 390, NULL, NULL
+FROM (SELECT DISTINCT symbol FROM symbol_universe WHERE active AND symbol IS NOT NULL) u, (SELECT DISTINCT trade_date FROM per_day) d
+WHERE NOT EXISTS (SELECT 1 FROM per_day p WHERE p.symbol = u.symbol AND p.trade_date = d.trade_date)
