@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 
 from tickflow.llm import exact_dedup, near_dedup, repeats
 
@@ -113,3 +114,27 @@ def test_split_groups_find_the_same_repeats(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     whole, split = (sorted((r.doc_id, r.kept_sha256) for r in repeats.remove_repeats(docs, group_rows=n).collect()) for n in (2000, 3))
     assert whole == split
+
+
+def test_a_passage_that_many_texts_quote_does_not_meet_in_one_task(spark):
+    """The texts around the passage differ, so the segments at its edges do too."""
+    passage = " ".join(f"word{k}" for k in range(40))
+    texts = [f"{k * 7919:0120d}{passage}{k * 104729:0120d}" for k in range(3000)]
+    batch = pa.record_batch([pa.array(range(3000)), pa.array(range(3000)), pa.array([t.encode() for t in texts])], names=["row", "id", "text"])
+    anchors = Counter()
+    for dealt in repeats._deal(8)([batch]):
+        for bucket, blob in zip(*(c.to_pylist() for c in dealt.columns), strict=True):
+            if bucket >= 0:
+                anchors.update(repeats._unpacked(blob)["anchor"].tolist())
+    assert max(anchors.values()) <= repeats.GROUP // 8
+
+    docs = spark.createDataFrame(list(enumerate(texts[:300])), "doc_id long, text string").repartition(5)
+    seen, expected = set(), []
+    for k, text in enumerate(texts[:300]):
+        gone = np.zeros(len(text), bool)
+        for at in range(len(text) - repeats.SPAN + 1):
+            gone[at:at + repeats.SPAN] |= text[at:at + repeats.SPAN] in seen
+            seen.add(text[at:at + repeats.SPAN])
+        expected.append((k, "".join(np.array(list(text))[~gone])))
+    for group_rows in (2000, 100, 8):
+        assert sorted((r.doc_id, bytes(r.kept).decode()) for r in repeats.remove_repeats(docs, group_rows=group_rows).collect()) == expected

@@ -12,13 +12,20 @@ whole corpus would not fit anywhere, so suffixes are first brought together:
 2. Segments meet by anchor. If a whole segment occurs earlier, all its strings
    do. An anchor that occurs once leaves nothing to do.
 3. Segments that share an anchor but differ are compared by a suffix array of
-   their bytes. Groups of any size are split by the strings' hashes, so that equal
-   strings still meet.
+   their bytes.
+4. An anchor with many different segments, as at the edge of a passage that many
+   texts quote, is crowded. Its segments are taken apart, and each string meets its
+   equals by its own hash, as a segment of one string.
+
+Only the earliest of equal segments leaves a batch of texts, and of a crowded anchor
+only the news that it is. So what meets in one task grows with the number of batches,
+not with the number of texts that share a passage.
 """
 
 from __future__ import annotations
 
 import hashlib
+import itertools
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -30,10 +37,12 @@ from tickflow.llm.common import keyed_rows, stored
 
 #: Bytes of a string that counts as a repeat, and of an anchor.
 SPAN, ANCHOR = 100, 32
-#: Text that a task turns into segments at a time, and segment bytes in one suffix array.
-BATCH_BYTES, ARRAY_BYTES = 32 << 20, 4 << 20
-#: Different segments with one anchor that meet in one part.
+#: Segments that a task packs at a time, and segment bytes in one suffix array.
+BATCH_SEGMENTS, ARRAY_BYTES = 1_000_000, 4 << 20
+#: Different segments with one anchor that a suffix array compares. An eighth of them in one batch make an anchor crowded.
 GROUP = 2000
+#: What to do with a segment: take it out, compare its bytes or take it apart.
+REPEATED, COMPARED, APART = 0, 1, 2
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _BYTES = np.random.default_rng(5).integers(0, 2**64, 256, dtype=np.uint64)
@@ -74,101 +83,172 @@ def segments(text: bytes) -> tuple[np.ndarray, ...]:
     return anchors[at[start]], content, start, count
 
 
-def _deal(buckets: int):
+class _Segments:
+    """Segments of a task, held until there are enough to pack them by bucket of their anchors."""
+
+    def __init__(self, buckets: int, crowd: int):
+        self.buckets, self.crowd, self.held, self.size = buckets, crowd, [], 0
+
+    def add(self, row: int, doc: int, anchor: np.ndarray, content: np.ndarray, start: np.ndarray, count: np.ndarray | int) -> None:
+        found = np.empty(len(start), _SEGMENT)
+        found["anchor"], found["content"], found["id"], found["row"], found["start"], found["count"] = anchor, content, doc, row, start, count
+        self.held.append(found)
+        self.size += len(found)
+
+    def packed(self) -> tuple[list[int], list[bytes]]:
+        """Buckets and their segments. Those that need to meet no others are in a bucket below 0, with what to do as content."""
+        every = np.concatenate(self.held)
+        self.held, self.size = [], 0
+        again = _again(every)
+        known, every = _runs(every[again]), every[~again]
+        _, at, anchor, different = np.unique(every["anchor"], return_index=True, return_inverse=True, return_counts=True)
+        crowded = different > self.crowd
+        if crowded.any():
+            news = every[at[crowded]]
+            news["count"] = 0
+            apart = every[crowded[anchor]]
+            apart["content"] = APART
+            known, every = np.concatenate([known, apart]), np.concatenate([every[~crowded[anchor]], news])
+        bucket = (every["anchor"] % np.uint64(self.buckets)).astype(np.int64)
+        order = np.argsort(bucket, kind="stable")
+        every, bucket = every[order], bucket[order]
+        ends = np.flatnonzero(np.diff(bucket, append=-1)) + 1
+        begins = np.concatenate([[0], ends[:-1]])
+        names, blobs = bucket[begins].tolist(), [_blob(every[a:b]) for a, b in zip(begins, ends, strict=True)]
+        if len(known):
+            names.append(-1 - int(known["row"][0]))
+            blobs.append(_blob(known))
+        return names, blobs
+
+
+def _again(every: np.ndarray) -> np.ndarray:
+    """Whether an equal segment comes earlier in the corpus's order."""
+    order = np.argsort(every["content"])
+    same = every["content"][order[1:]] == every["content"][order[:-1]]
+    some = np.sort(order[np.concatenate([[False], same]) | np.concatenate([same, [False]])])
+    x = every[some]
+    order = np.lexsort((x["start"], x["row"], x["id"], x["content"], x["anchor"]))
+    x, some = x[order], some[order]
+    found = np.zeros(len(every), bool)
+    found[some[1:]] = (x["content"][1:] == x["content"][:-1]) & (x["anchor"][1:] == x["anchor"][:-1])
+    return found
+
+
+def _runs(repeated: np.ndarray) -> np.ndarray:
+    """Repeated segments, with those that follow each other in a text as one."""
+    if not len(repeated):
+        return repeated
+    follows = (repeated["row"][1:] == repeated["row"][:-1]) & (repeated["start"][1:] == repeated["start"][:-1] + repeated["count"][:-1])
+    head = np.flatnonzero(np.concatenate([[True], ~follows]))
+    runs = repeated[head]
+    runs["count"], runs["content"] = np.add.reduceat(repeated["count"], head), REPEATED
+    return runs
+
+
+def _blob(found: np.ndarray) -> bytes:
+    # Field by field, since ids and rows repeat and so compress well.
+    return b"".join(found[f].tobytes() for f in _SEGMENT.names)
+
+
+def _unpacked(blob: bytes) -> np.ndarray:
+    n, at = len(blob) // _SEGMENT.itemsize, 0
+    found = np.empty(n, _SEGMENT)
+    for f in _SEGMENT.names:
+        found[f] = np.frombuffer(blob, _SEGMENT[f], n, at)
+        at += n * _SEGMENT[f].itemsize
+    return found
+
+
+def _deal(buckets: int, group_rows: int = GROUP):
     """Task function: segments of texts, packed by bucket of their anchors."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[np.ndarray] = []
-        size = 0
-
-        def packed():
-            every = np.concatenate(held)
-            bucket = (every["anchor"] % np.uint64(buckets)).astype(np.int64)
-            order = np.argsort(bucket, kind="stable")
-            every, bucket = every[order], bucket[order]
-            ends = np.flatnonzero(np.diff(bucket, append=-1)) + 1
-            begins = np.concatenate([[0], ends[:-1]])
-            # Field by field, since ids and rows repeat and so compress well.
-            blobs = [b"".join(every[f][a:b].tobytes() for f in _SEGMENT.names) for a, b in zip(begins, ends, strict=True)]
-            return pa.record_batch([pa.array(bucket[begins]), pa.array(blobs, pa.binary())], names=["bucket", "segments"])
-
+        held = _Segments(buckets, max(1, group_rows // 8))
+        packed = lambda: pa.record_batch([pa.array(c, t) for c, t in zip(held.packed(), [pa.int64(), pa.binary()], strict=True)], names=["bucket", "segments"])
         for batch in batches:
             for row, doc, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if len(text) < SPAN:
                     continue
-                anchor, content, start, count = segments(text)
-                found = np.empty(len(start), _SEGMENT)
-                found["anchor"], found["content"], found["id"], found["row"], found["start"], found["count"] = anchor, content, doc, row, start, count
-                held.append(found)
-                size += len(text)
-                if size > BATCH_BYTES:
+                held.add(row, doc, *segments(text))
+                if held.size > BATCH_SEGMENTS:
                     yield packed()
-                    held, size = [], 0
-        if held:
+        if held.size:
             yield packed()
 
     return run
 
 
-def _unpacked(blob: bytes) -> np.ndarray:
-    n, at = len(blob) // _SEGMENT.itemsize, 0
-    found = np.empty(n, _SEGMENT)
-    for f in _SEGMENT.names:
-        found[f] = np.frombuffer(blob, _SEGMENT[f], n, at)
-        at += n * _SEGMENT[f].itemsize
-    return found
+def _judged(every: np.ndarray, group_rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """Segments of a bucket that need something done, and what."""
+    crowded = np.unique(every["anchor"][every["count"] == 0])
+    every = every[every["count"] > 0]
+    every = every[np.lexsort((every["start"], every["row"], every["id"], every["content"], every["anchor"]))]
+    new_anchor = np.ones(len(every), bool)
+    new_anchor[1:] = every["anchor"][1:] != every["anchor"][:-1]
+    first = new_anchor.copy()
+    first[1:] |= every["content"][1:] != every["content"][:-1]
+    group = np.cumsum(new_anchor) - 1
+    different = np.bincount(group, first)[group].astype(np.int64)
+    apart = (different > group_rows) | np.isin(every["anchor"], crowded)
+    what = np.where(first, np.where(apart, APART, COMPARED), REPEATED)
+    told = ~first | (different > 1) | apart
+    return every[told], what[told]
 
 
 def _meet(batches: Iterable[pa.RecordBatch], group_rows: int) -> Iterator[pa.RecordBatch]:
-    """Segments that occur earlier as a whole (parts 0), and different ones that share an anchor."""
+    """Segments that occur earlier as a whole, and different ones that share an anchor."""
 
-    def judged(blobs):
+    def told(bucket, blobs):
         every = np.concatenate([_unpacked(b) for b in blobs])
-        every = every[np.lexsort((every["start"], every["row"], every["id"], every["content"], every["anchor"]))]
-        new_anchor = np.concatenate([[True], every["anchor"][1:] != every["anchor"][:-1]])
-        first = new_anchor | np.concatenate([[True], every["content"][1:] != every["content"][:-1]])
-        group = np.cumsum(new_anchor) - 1
-        different = np.bincount(group, first)[group].astype(np.int64)
-        parts = np.where(first, -(-different // group_rows), 0)
-        told = ~first | (different > 1)
-        every, parts = every[told], parts[told]
+        every, what = _judged(every, group_rows) if bucket >= 0 else (every, every["content"])
         for a in range(0, len(every), 100_000):
             x = every[a:a + 100_000]
-            yield pa.record_batch([pa.array(x["row"]), pa.array(x["start"].astype(np.int32)), pa.array(x["count"].astype(np.int32)), pa.array(x["anchor"].view(np.int64)), pa.array(parts[a:a + 100_000].astype(np.int32))],
-                                  names=["row", "start", "count", "anchor", "parts"])
+            yield pa.record_batch([pa.array(x["row"]), pa.array(x["start"].astype(np.int32)), pa.array(x["count"].astype(np.int32)), pa.array(x["anchor"].view(np.int64)), pa.array(what[a:a + 100_000].astype(np.int32))],
+                                  names=["row", "start", "count", "anchor", "what"])
 
     now, blobs = None, []
     for batch in batches:  # sorted by bucket
         for bucket, blob in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             if bucket != now and blobs:
-                yield from judged(blobs)
+                yield from told(now, blobs)
                 blobs = []
             now = bucket
             blobs.append(blob)
     if blobs:
-        yield from judged(blobs)
+        yield from told(now, blobs)
 
 
-def _cut_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of the segments to compare; a split group's segments go to each part that one of their strings belongs to."""
-    names = ["anchor", "part", "id", "row", "start", "mine", "bytes"]
-    types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.binary()]
-    for batch in batches:
-        out = []
-        for row, doc, text, wanted in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            for s in wanted:
-                start, count, parts = s["start"], s["count"], s["parts"]
-                data = text[start:start + count + SPAN - 1]
-                if parts == 1:
-                    out.append((s["anchor"], 0, doc, row, start, None, data))
-                    continue
-                part = (string_hashes(np.frombuffer(data, np.uint8))[1] % np.uint64(parts)).astype(np.int64)
-                out += [(s["anchor"], p, doc, row, start, (part == p).tobytes(), data) for p in np.unique(part).tolist()]
-            if len(out) > 20_000:
-                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*out, strict=True), types, strict=True)], names=names)
-                out = []
-        if out:
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*out, strict=True), types, strict=True)], names=names)
+def _cut_out(buckets: int):
+    """Task function: the bytes of segments to compare, and the strings of those to take apart, packed by bucket of their hashes."""
+    names = ["bucket", "anchor", "id", "row", "start", "bytes"]
+    types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary()]
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = _Segments(buckets, 1)  # a string's hash is its anchor, so none is crowded
+        written = lambda rows: pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names=names)
+        packed = lambda: written([(bucket, None, None, None, None, blob) for bucket, blob in zip(*held.packed(), strict=True)])
+        for batch in batches:
+            out = []
+            for row, doc, text, wanted in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                for s in sorted(wanted, key=lambda s: s["start"]):
+                    start, count = s["start"], s["count"]
+                    data = text[start:start + count + SPAN - 1]
+                    if s["what"] == COMPARED:
+                        out.append((None, s["anchor"], doc, row, start, data))
+                        continue
+                    strings = string_hashes(np.frombuffer(data, np.uint8))[1]
+                    held.add(row, doc, strings, strings, np.arange(start, start + count), 1)
+                if len(out) > 20_000:
+                    yield written(out)
+                    out = []
+                if held.size > BATCH_SEGMENTS:
+                    yield packed()
+            if out:
+                yield written(out)
+        if held.size:
+            yield packed()
+
+    return run
 
 
 def suffix_ranks(data: np.ndarray) -> np.ndarray:
@@ -204,41 +284,58 @@ def _compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs of strings that occur earlier among segments with the same anchor."""
 
     def solved(rows):
-        rows.sort(key=lambda r: (r[2], r[3], r[4]))  # in the corpus's order, so that places in the array are positions
-        data = np.frombuffer(b"".join(r[6] for r in rows), np.uint8)
-        size = np.array([len(r[6]) for r in rows])
+        rows.sort(key=lambda r: r[1:4])  # in the corpus's order, so that places in the array are positions
+        data = np.frombuffer(b"".join(r[4] for r in rows), np.uint8)
+        size = np.array([len(r[4]) for r in rows])
         begin = np.cumsum(size) - size
         count = size - SPAN + 1
         owner = np.repeat(np.arange(len(rows)), count)
         inside = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
-        mine = np.concatenate([np.ones(c, bool) if r[5] is None else np.frombuffer(r[5], bool) for r, c in zip(rows, count.tolist(), strict=True)])
-        owner, inside = owner[mine], inside[mine]
         found = earlier_matches(suffix_ranks(data)[begin[owner] + inside], _in_corpus(rows, owner, inside))
         owner, inside = owner[found], inside[found]
         if len(owner):
             new = np.concatenate([[True], (owner[1:] != owner[:-1]) | (inside[1:] != inside[:-1] + 1)])
             head = np.flatnonzero(new)
             length = np.diff(np.concatenate([head, [len(owner)]]))
-            row, start = np.array([r[3] for r in rows], np.int64), np.array([r[4] for r in rows], np.int64)
+            row, start = np.array([r[2] for r in rows], np.int64), np.array([r[3] for r in rows], np.int64)
             yield pa.record_batch([pa.array(row[owner[head]]), pa.array((start[owner[head]] + inside[head]).astype(np.int32)), pa.array(length.astype(np.int32))], names=["row", "start", "count"])
 
     now, rows, held = None, [], 0
-    for batch in batches:  # sorted by anchor and part
+    for batch in batches:  # sorted by anchor
         for r in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            if r[:2] != now and held > ARRAY_BYTES:
+            if r[0] != now and held > ARRAY_BYTES:
                 yield from solved(rows)
                 rows, held = [], 0
-            now = r[:2]
+            now = r[0]
             rows.append(r)
-            held += len(r[6])
+            held += len(r[4])
     if rows:
         yield from solved(rows)
 
 
+def _settle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Repeated strings among what was cut out: first come the bytes to compare, then packed strings by bucket."""
+    batches = iter(batches)
+    strings: list[pa.RecordBatch] = []
+
+    def to_compare():
+        for batch in batches:
+            n = batch.column("bucket").null_count
+            yield batch.slice(0, n).select(["anchor", "id", "row", "start", "bytes"])
+            if n < len(batch):
+                strings.append(batch.slice(n))
+                return
+
+    yield from _compare(to_compare())
+    packed = (b.select(["bucket", "bytes"]) for b in itertools.chain(strings, batches))
+    for found in _meet(packed, 1):
+        yield found.select(["row", "start", "count"])
+
+
 def _in_corpus(rows: list[tuple], owner: np.ndarray, inside: np.ndarray) -> np.ndarray:
     """Positions in the corpus's order: by document, then by start in it. Segments of a document may overlap."""
-    document = np.cumsum([False] + [a[2:4] != b[2:4] for a, b in zip(rows, rows[1:], strict=False)])
-    return document[owner] << 32 | np.array([r[4] for r in rows], np.int64)[owner] + inside
+    document = np.cumsum([False] + [a[1:3] != b[1:3] for a, b in zip(rows, rows[1:], strict=False)])
+    return document[owner] << 32 | np.array([r[3] for r in rows], np.int64)[owner] + inside
 
 
 def _remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -276,10 +373,12 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     texts = keyed_rows(docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text")), "row")
     ordered = texts.select("row", F.coalesce("doc_id", F.lit(-2**63)).alias("id"), "text")
     buckets = 4 * max(8, texts.rdd.getNumPartitions())
-    dealt = ordered.mapInArrow(_deal(buckets), "bucket long, segments binary")
-    met = stored(dealt.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(lambda batches: _meet(batches, group_rows), "row long, start int, count int, anchor long, parts int"), "shared-segments")
-    wanted = met.filter("parts > 0").groupBy("row").agg(F.collect_list(F.struct("start", "count", "anchor", "parts")).alias("wanted"))
-    cut = ordered.join(wanted, "row").select("row", "id", "text", "wanted").mapInArrow(_cut_out, "anchor long, part int, id long, row long, start int, mine binary, bytes binary")
-    compared = stored(cut.repartition("anchor", "part").sortWithinPartitions("anchor", "part").mapInArrow(_compare, "row long, start int, count int"), "repeated-strings")
-    repeats = met.filter("parts = 0").select("row", "start", "count").unionByName(compared).groupBy("row").agg(F.collect_list(F.struct("start", "count")).alias("repeats"))
+    dealt = ordered.mapInArrow(_deal(buckets, group_rows), "bucket long, segments binary")
+    met = stored(dealt.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(lambda batches: _meet(batches, group_rows), "row long, start int, count int, anchor long, what int"), "shared-segments")
+    wanted = met.filter(F.col("what") != REPEATED).groupBy("row").agg(F.collect_list(F.struct("start", "count", "anchor", "what")).alias("wanted"))
+    # In order of rows, so that a task that runs again packs the same strings together.
+    cut = (ordered.join(wanted, "row").select("row", "id", "text", "wanted").sortWithinPartitions("row")
+           .mapInArrow(_cut_out(buckets), "bucket long, anchor long, id long, row long, start int, bytes binary"))
+    settled = stored(cut.repartition("bucket", "anchor").sortWithinPartitions("bucket", "anchor").mapInArrow(_settle, "row long, start int, count int"), "repeated-strings")
+    repeats = met.filter(F.col("what") == REPEATED).select("row", "start", "count").unionByName(settled).groupBy("row").agg(F.collect_list(F.struct("start", "count")).alias("repeats"))
     return texts.join(repeats, "row", "left").select("doc_id", "text", "repeats").mapInArrow(_remove, "doc_id long, n_bytes long, spans array<struct<start:int,end:int>>, kept_sha256 string, kept binary")
