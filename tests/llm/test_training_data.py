@@ -69,6 +69,16 @@ def test_packed_sequences_give_the_documents_back(spark, odd_docs, no_docs):
     assert packing.pack_documents(no_docs, queries.tokenizer_path()).count() == 0
 
 
+def test_added_tokens_inside_a_text_keep_their_ids(spark):
+    from tokenizers import Tokenizer
+
+    # Texts made up for the test.
+    texts = ["GPT-2 ends a text with <|endoftext|> and goes on.", "<|endoftext|>", "a  <|endoftext|><|endoftext|>\n b", "<|endoftext| > <|other|>"]
+    tokenizer = Tokenizer.from_file(queries.tokenizer_path())
+    pieces = packing.pack_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), queries.tokenizer_path()).collect()
+    assert {p.doc_id: np.frombuffer(p.ids, "<u4").tolist() for p in pieces} == {k: [*tokenizer.encode(t, add_special_tokens=False).ids, 0] for k, t in enumerate(texts)}
+
+
 def test_the_bound_holds_and_is_met_where_pieces_fit():
     random = np.random.default_rng(2)
     for _ in range(50):

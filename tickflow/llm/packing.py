@@ -42,7 +42,7 @@ _PIECES = "piece_row long, doc_id long, piece int, start long, length long, ids
 
 @functools.lru_cache(maxsize=2)
 def byte_bpe(path: str):
-    """The byte-level BPE encoder of a ``tokenizers`` JSON file, special tokens read as ordinary text.
+    """The byte-level BPE encoder of a ``tokenizers`` JSON file. Its added tokens count as such also inside a text.
 
     The file writes each byte as one printable character: those that print as
     themselves, the others as the characters from U+0100 on, in order.
@@ -50,12 +50,16 @@ def byte_bpe(path: str):
     import tiktoken
 
     with open(path, encoding="utf-8") as source:
-        vocabulary = json.load(source)["model"]["vocab"]
+        file = json.load(source)
+    vocabulary, added = file["model"]["vocab"], file.get("added_tokens") or []
+    if any(t.get(k) for t in added for k in ("lstrip", "rstrip", "single_word")):
+        raise ValueError(f"{path}: added tokens that depend on the text around them are not supported")
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = [b for b in range(256) if b not in set(plain)]
     byte_of = {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(others)}
-    ranks = {bytes(byte_of[c] for c in word): k for word, k in vocabulary.items() if all(c in byte_of for c in word) and not word.startswith("<|")}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    special = {t["content"]: t["id"] for t in added}
+    ranks = {bytes(byte_of[c] for c in word): k for word, k in vocabulary.items() if all(c in byte_of for c in word) and word not in special}
+    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 def cut(length: int, capacity: int) -> list[tuple[int, int]]:
@@ -144,7 +148,7 @@ def _tokenise(tokenizer: str, capacity: int, end_id: int, batch_bytes: int):
 
         for batch in batches:
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                ids = np.array([*encoder.encode_ordinary(text or ""), end_id], dtype="<u4")
+                ids = np.array([*encoder.encode(text or "", allowed_special="all"), end_id], dtype="<u4")
                 for k, (start, length) in enumerate(cut(len(ids), capacity)):
                     rows.append((doc, k, start, length, ids[start:start + length].tobytes()))
                 held += 4 * len(ids) + 100
