@@ -28,6 +28,8 @@ PRIME = 2**31 - 1
 BASES = (1_000_003, 715_827_881)
 #: Bytes of a span, and bins of the sketch.
 SPAN, BINS = 24, 64
+#: Characters of a text that help to deal rows with equal ids.
+BEGINNING = 16
 _EMPTY = 0xFFFF
 
 _RESULT = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double, common_bytes long, "
@@ -188,7 +190,8 @@ def edited_fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     order = (F.col("doc_id").desc_nulls_last(), F.col("text"))
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     # Texts move once, by ranges of ids. What touches a range's end waits for the next range's first document.
-    parts = stored(texts.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_in_order, _RESULT), "fingerprints")
+    # Spark's driver collects a sample of the keys to find the ranges, so they hold only the beginning of a text.
+    parts = stored(texts.repartitionByRange(order[0], F.substring("text", 1, BEGINNING)).sortWithinPartitions(*order).mapInArrow(_in_order, _RESULT), "fingerprints")
     edges = parts.filter("part is not null")
     firsts = edges.filter("at_end = 'first'").select("part", "doc_id", "text")
     following = Window.orderBy("part")  # one row for each partition
