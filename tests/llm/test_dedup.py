@@ -80,6 +80,16 @@ def test_near_duplicates_match_brute_force(spark):
     assert {i: r.n_shingles for i, r in found.items()} == {i: len(s) for i, s in sets.items()}
 
 
+def test_texts_of_one_template_do_not_meet(spark):
+    """Sets of 100 shingles that share 80 are never similar enough; one that shares more meets those that it can reach."""
+    rows = [(1, k, 100 + k % 3, k, 80, 0) for k in range(300)] + [(1, 300, 90, 300, 90, 0), (1, 301, 95, 301, 95, 0)]
+    smaller, larger = near_dedup.sides(spark.createDataFrame(rows, "shingle long, id long, n long, component long, left long, main long"), 75)
+    met = {(r.id, r.other) for r in smaller.join(larger, ["shingle", "band", "side"]).collect()}
+    could = {(a[1], b[1]) for a in rows for b in rows if a[1] != b[1] and a[2] <= b[2] and min(a[4], b[4]) * 175 >= (a[2] + b[2]) * 75}
+    assert could and could <= met
+    assert len(met) <= 2 * len(rows)
+
+
 def test_near_copies_go_and_odd_rows_stay(odd_docs, no_docs):
     left = near_dedup.drop_near_duplicates(odd_docs)
     assert left.columns == odd_docs.columns

@@ -167,6 +167,24 @@ def connected(links: DataFrame) -> DataFrame:
         labels = stored(labels.join(step, "component").select("id", F.col("low").alias("component")), "labels")
 
 
+def sides(rare: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The smaller and the larger sets of pairs that could reach ``percent``, to be joined by shingle, band and side.
+
+    ``rare`` has a row for each set and shingle, with the number of the set's
+    shingles (``n``) and of those from this one on that other sets have too
+    (``left``). These limit the size of a partner. A set that can't reach a partner
+    of its own size is only ever the larger one, so texts that share a template, but
+    too little of it, never meet. Two sets of the shingle's ``main`` component don't either.
+    """
+    band = lambda size: F.floor(F.log2(size) * 4)
+    reach = F.floor(F.col("left") * (100 + percent) / percent) - F.col("n")
+    main = F.col("component") == F.col("main")
+    smaller = rare.filter(reach >= F.col("n")).select("shingle", F.explode(F.sequence(band("n"), band(reach))).alias("band"), main.alias("side"), "id", "n", "component", "left")
+    larger = rare.select("shingle", band("n").alias("band"), F.explode(F.when(main, F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))).alias("side"),
+                         F.col("id").alias("other"), F.col("n").alias("other_n"), F.col("component").alias("other_component"), F.col("left").alias("other_left"))
+    return smaller, larger
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document with its group of near duplicates.
 
@@ -231,10 +249,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75, id_col:
     rare = stored(ranked.join(unsettled, "id").filter(F.col("place") <= F.col("shared") - least + 1).select("shingle", "id", "n", "component", (F.col("shared") - F.col("place") + 1).alias("left")), "rare-shingles")
     largest = (rare.groupBy("shingle", "component").agg(F.count("*").alias("members"))
                .groupBy("shingle").agg(F.max_by("component", F.struct("members", "component")).alias("main"), F.count("*").alias("groups")).filter("groups > 1"))
-    apart = rare.join(largest, "shingle").filter("component <> main").select("shingle", F.col("id").alias("other"), F.col("n").alias("other_n"), F.col("component").alias("other_component"), F.col("left").alias("other_left"))
+    smaller, larger = sides(rare.join(largest, "shingle"), percent)
     # From the first shingle that two sets share on, both must have enough left for the least intersection.
     enough = F.least("left", "other_left") * (100 + percent) >= (F.col("n") + F.col("other_n")) * percent
-    rest = (rare.join(apart, "shingle").filter((F.col("component") != F.col("other_component")) & enough)
+    rest = (smaller.join(larger, ["shingle", "band", "side"]).filter((F.col("component") != F.col("other_component")) & enough)
             .select(*pair("other")).distinct().join(pairs, ["a", "b"], "left_anti"))
     rest = measured(rest, "rest-pairs")
     if rest.limit(1).count():
