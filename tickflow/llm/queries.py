@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickflow.llm import exact_dedup, fingerprints, licenses, mixing, near_dedup, packing, repeats, secrets, toxicity, warc
+from tickflow.llm import exact_dedup, fingerprints, licenses, mixing, near_dedup, packing, phrases, ranking, repeats, secrets, toxicity, vectors, warc
 from tickflow.llm.common import corpus_table
 from tickflow.session import new_run_dir
 
@@ -103,3 +103,18 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     left = repeats.remove_repeats(corpus_table(spark, root, "documents"))
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, x: n + x["end"] - x["start"])
     return left.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), "kept_sha256")
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of two and three words that belong together most, by language."""
+    return phrases.collocations(corpus_table(spark, root, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five vectors most like each fiftieth vector of the corpus."""
+    return vectors.top_matches(corpus_table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item."""
+    return ranking.search(ranking.build_index(corpus_table(spark, root, "documents")), corpus_table(spark, root, "benchmark"))
