@@ -25,14 +25,14 @@ from tickflow.llm.common import stored
 #: Characters that end a piece of text; no phrase crosses them.
 PIECE_ENDS = ".,;:!?\n\x0b\x0c\r"
 NO_LANGUAGE = "und"
-
-
 #: Bytes of text whose phrases a task counts together before it hands the counts on.
 COUNTED_BYTES = 8 << 20
 
 END = b"."
 _PLAIN = bytes.maketrans(string.ascii_uppercase.encode() + b"\t" + PIECE_ENDS.encode(), string.ascii_lowercase.encode() + b" " + END * len(PIECE_ENDS))
 COUNTED = "lang string, words int, phrase string, count long"
+#: A node with the words that follow it, ``END`` for none; shorter phrases have no ``next``.
+FLOWS = "lang string, words int, phrase string, next string, counts array<int>"
 
 
 def _first(phrase: Column | str, words: int) -> Column:
@@ -64,16 +64,20 @@ def _flows(lang: str, words: list[bytes], max_words: int) -> Iterator[pa.RecordB
     for parent, last in zip(parents, lasts):
         before = texts[-1].take(pa.array(parent))
         texts.append(names.take(pa.array(last)) if len(texts) == 1 else pc.binary_join_element_wise(before, names.take(pa.array(last)), b" "))
-    counts = np.bincount(phrase, minlength=len(parents[-1]))
-    for size in range(max_words, -1, -1):
-        whole = np.flatnonzero(lasts[size - 1]) if size else np.arange(len(counts))
-        text, found = texts[size].take(pa.array(whole)).cast(pa.string()), counts[whole]
-        for k in range(0, len(whole), 50_000):
-            part = found[k:k + 50_000]
-            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(part), pa.string()), pa.array(np.full(len(part), size, np.int32)), text[k:k + 50_000], pa.array(part)],
-                                             names=["lang", "words", "phrase", "count"])
-        if size:  # a piece that ends here is still part of what flows out of the shorter phrase
-            counts = np.bincount(parents[size - 1], counts, minlength=len(parents[size - 2]) if size > 1 else 1).astype(np.int64)
+    counts = np.bincount(phrase, minlength=len(parents[-1])).astype(np.int32)
+    by_node = np.argsort(parents[-1], kind="stable")
+    offsets = pa.array(np.append(0, np.cumsum(np.bincount(parents[-1], minlength=len(parents[-2])))).astype(np.int32))
+    followers = pc.binary_join(pa.ListArray.from_arrays(offsets, names.take(pa.array(lasts[-1][by_node]))), b" ")
+    follower_counts = pa.ListArray.from_arrays(offsets, pa.array(counts[by_node]))
+    for size in range(max_words - 1, -1, -1):
+        # A piece that ends here is still part of what flows out of the shorter phrase.
+        counts = np.bincount(parents[size], counts, minlength=len(parents[size - 1]) if size else 1).astype(np.int32)
+        whole = np.flatnonzero(lasts[size - 1]) if size else np.arange(1)
+        node, taken = size == max_words - 1, pa.array(whole)
+        columns = [pa.array([lang] * len(whole), pa.string()), pa.array(np.full(len(whole), size, np.int32)), texts[size].take(taken).cast(pa.string()),
+                   followers.take(taken).cast(pa.string()) if node else pa.nulls(len(whole), pa.string()),
+                   follower_counts.take(taken) if node else pa.ListArray.from_arrays(pa.array(np.arange(len(whole) + 1, dtype=np.int32)), pa.array(counts[whole]))]
+        yield from pa.table(columns, names=["lang", "words", "phrase", "next", "counts"]).to_batches(max_chunksize=20_000)
 
 
 def _count_phrases(batches: Iterator[pa.RecordBatch], max_words: int, counted_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -97,23 +101,38 @@ def _count_phrases(batches: Iterator[pa.RecordBatch], max_words: int, counted_by
         yield from _flows(lang, words + [END] * max_words, max_words)
 
 
-def _add_up(batches: Iterator[pa.RecordBatch], min_count: int, held: int = 200_000) -> Iterator[pa.RecordBatch]:
-    """The total counts of rows sorted by ``place``, without phrases that are too rare."""
-    keys, waiting = ["lang", "words", "phrase"], []
+def _unfold(batch: pa.RecordBatch) -> pa.Table:
+    """A row for each phrase of a batch of flows: the nodes themselves and the edges that leave them."""
+    sums = np.bincount(pc.list_parent_indices(batch["counts"]).to_numpy(), pc.list_flatten(batch["counts"]).to_numpy(), minlength=len(batch)).astype(np.int64)
+    keys = ["place", "lang", "words", "phrase"]
+    phrases = pa.table([batch[k] for k in keys] + [pa.array(sums)], names=[*keys, "count"])
+    nodes = batch.filter(pc.is_valid(batch["next"]))
+    followers = pc.split_pattern(nodes["next"], " ")
+    word, row = pc.list_flatten(followers), pc.list_parent_indices(followers)
+    edges = pa.table([nodes["place"].take(row), nodes["lang"].take(row), pc.add(nodes["words"].take(row), pa.scalar(1, pa.int32())),
+                      pc.binary_join_element_wise(nodes["phrase"].take(row), word, " "), pc.list_flatten(nodes["counts"]).cast(pa.int64())], names=phrases.column_names)
+    return pa.concat_tables([phrases, edges.filter(pc.not_equal(word, END.decode()))])
+
+
+def _add_up(batches: Iterator[pa.RecordBatch], min_count: int, held: int = 500_000) -> Iterator[pa.RecordBatch]:
+    """The total counts of flows sorted by ``place``, without phrases that are too rare."""
+    keys, waiting, limit = ["place", "lang", "words", "phrase"], [], held
+
+    def total() -> pa.Table:
+        return pa.concat_tables(waiting).group_by(keys, use_threads=False).aggregate([("count", "sum")]).rename_columns([*keys, "count"])
 
-    def total(table: pa.Table) -> list[pa.RecordBatch]:
-        sums = table.group_by(keys, use_threads=False).aggregate([("count", "sum")]).rename_columns([*keys, "count"])
-        return sums.filter((pc.field("count") >= min_count) | (pc.field("words") == 0)).to_batches()
+    def frequent(table: pa.Table) -> list[pa.RecordBatch]:
+        return table.filter((pc.field("count") >= min_count) | (pc.field("words") == 0)).drop_columns("place").to_batches()
 
     for batch in batches:
-        waiting.append(batch)
-        if sum(b.num_rows for b in waiting) >= held and batch.column("place")[-1] != waiting[0].column("place")[0]:
-            table = pa.Table.from_batches(waiting)
-            open_ = pc.equal(table["place"], batch.column("place")[-1])  # the next batch may go on with these
-            yield from total(table.filter(pc.invert(open_)))
-            waiting = table.filter(open_).to_batches()
+        waiting.append(_unfold(batch))
+        if sum(t.num_rows for t in waiting) >= limit:
+            table, last = total(), batch["place"][-1]  # the next batch may go on with the last place
+            yield from frequent(table.filter(pc.field("place") != last))
+            waiting = [table.filter(pc.field("place") == last)]
+            limit = max(held, 2 * waiting[0].num_rows)
     if waiting:
-        yield from total(pa.Table.from_batches(waiting))
+        yield from frequent(total())
 
 
 def phrase_counts(docs: DataFrame, max_words: int = 3, min_count: int = 10) -> DataFrame:
@@ -125,9 +144,9 @@ def phrase_counts(docs: DataFrame, max_words: int = 3, min_count: int = 10) -> D
     null language is ``und``.
     """
     texts = docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    parts = texts.mapInArrow(lambda batches: _count_phrases(batches, max_words, COUNTED_BYTES), COUNTED)
+    flows = texts.mapInArrow(lambda batches: _count_phrases(batches, max_words, COUNTED_BYTES), FLOWS).repartition("lang", "phrase")
     # Sorted by a number, equal phrases follow each other, so that a task adds them up in passing, however many there are.
-    together = parts.withColumn("place", F.xxhash64("lang", "phrase")).repartition("place").sortWithinPartitions("place")
+    together = flows.withColumn("place", F.xxhash64("lang", "phrase")).sortWithinPartitions("place")
     return stored(together.mapInArrow(lambda batches: _add_up(batches, min_count), COUNTED), "phrase-counts")
 
 
