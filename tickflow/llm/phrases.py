@@ -31,7 +31,7 @@ COUNTED_BYTES = 8 << 20
 END = b"."
 _PLAIN = bytes.maketrans(string.ascii_uppercase.encode() + b"\t" + PIECE_ENDS.encode(), string.ascii_lowercase.encode() + b" " + END * len(PIECE_ENDS))
 COUNTED = "lang string, words int, phrase string, count long"
-#: A node with the words that follow it, ``END`` for none; shorter phrases have no ``next``.
+#: A node with the words that follow it, ``END`` for none; without ``counts`` each follows once. Shorter phrases have no ``next``.
 FLOWS = "lang string, words int, phrase string, next string, counts array<int>"
 
 
@@ -68,7 +68,8 @@ def _flows(lang: str, words: list[bytes], max_words: int) -> Iterator[pa.RecordB
     by_node = np.argsort(parents[-1], kind="stable")
     offsets = pa.array(np.append(0, np.cumsum(np.bincount(parents[-1], minlength=len(parents[-2])))).astype(np.int32))
     followers = pc.binary_join(pa.ListArray.from_arrays(offsets, names.take(pa.array(lasts[-1][by_node]))), b" ")
-    follower_counts = pa.ListArray.from_arrays(offsets, pa.array(counts[by_node]))
+    once = np.bincount(parents[-1], counts, minlength=len(parents[-2])) == np.diff(offsets)
+    follower_counts = pc.if_else(pa.array(once), None, pa.ListArray.from_arrays(offsets, pa.array(counts[by_node])))
     for size in range(max_words - 1, -1, -1):
         # A piece that ends here is still part of what flows out of the shorter phrase.
         counts = np.bincount(parents[size], counts, minlength=len(parents[size - 1]) if size else 1).astype(np.int32)
@@ -103,15 +104,16 @@ def _count_phrases(batches: Iterator[pa.RecordBatch], max_words: int, counted_by
 
 def _unfold(batch: pa.RecordBatch) -> pa.Table:
     """A row for each phrase of a batch of flows: the nodes themselves and the edges that leave them."""
-    sums = np.bincount(pc.list_parent_indices(batch["counts"]).to_numpy(), pc.list_flatten(batch["counts"]).to_numpy(), minlength=len(batch)).astype(np.int64)
     keys = ["place", "lang", "words", "phrase"]
-    phrases = pa.table([batch[k] for k in keys] + [pa.array(sums)], names=[*keys, "count"])
-    nodes = batch.filter(pc.is_valid(batch["next"]))
+    nodes, shorter = batch.filter(pc.is_valid(batch["next"])), batch.filter(pc.is_null(batch["next"]))
     followers = pc.split_pattern(nodes["next"], " ")
     word, row = pc.list_flatten(followers), pc.list_parent_indices(followers)
+    counts = np.ones(len(row), np.int64)
+    counts[pc.is_valid(nodes["counts"]).take(row).to_numpy(zero_copy_only=False)] = pc.list_flatten(nodes["counts"]).to_numpy()
+    found = [(shorter, pc.list_flatten(shorter["counts"]).cast(pa.int64())), (nodes, pa.array(np.bincount(row.to_numpy(), counts, minlength=len(nodes)).astype(np.int64)))]
     edges = pa.table([nodes["place"].take(row), nodes["lang"].take(row), pc.add(nodes["words"].take(row), pa.scalar(1, pa.int32())),
-                      pc.binary_join_element_wise(nodes["phrase"].take(row), word, " "), pc.list_flatten(nodes["counts"]).cast(pa.int64())], names=phrases.column_names)
-    return pa.concat_tables([phrases, edges.filter(pc.not_equal(word, END.decode()))])
+                      pc.binary_join_element_wise(nodes["phrase"].take(row), word, " "), pa.array(counts)], names=[*keys, "count"])
+    return pa.concat_tables([pa.table([part[k] for k in keys] + [n], names=[*keys, "count"]) for part, n in found] + [edges.filter(pc.not_equal(word, END.decode()))])
 
 
 def _add_up(batches: Iterator[pa.RecordBatch], min_count: int, held: int = 500_000) -> Iterator[pa.RecordBatch]:
