@@ -44,8 +44,7 @@ def held_out_fold(doc_id: Column) -> Column:
 
 def toxicity_model(spark: SparkSession, root: str) -> toxicity.ToxicityModel:
     """The model fitted on the labelled documents outside the held-out fold."""
-    sample = toxicity.training_sample(corpus_table(spark, root, "documents"), corpus_table(spark, root, "labels"), held_out_fold(F.col("doc_id")))
-    return toxicity.fit_toxicity(*sample)
+    return toxicity.fit_sample(toxicity.training_sample(corpus_table(spark, root, "documents"), corpus_table(spark, root, "labels"), held_out_fold(F.col("doc_id"))))
 
 
 def toxic_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -14,6 +14,7 @@ offending spans.
 
 from __future__ import annotations
 
+import pickle
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -90,14 +91,21 @@ def marginals(emissions: np.ndarray, lengths: np.ndarray, moves: np.ndarray) ->
     return 1 / (1 + np.exp(-np.clip(ahead + back, -500, 500))), ahead
 
 
-def _sentences(text: str | None) -> list[list[str]]:
+def _lower(text: str | None) -> str:
+    """The text in lower case with every character in its place: one whose lower case is longer stays as it is."""
+    lower = (text or "").lower()
+    return lower if len(lower) == len(text or "") else "".join(x if len(x := c.lower()) == 1 else c for c in text)
+
+
+def _sentences(text: str | None, known: dict[str, str]) -> list[list[str]]:
+    """The words of each sentence; equal words of all texts are one object in ``known``, so that a token costs a reference only."""
     found, words = [], []
-    for token in _TOKEN.findall((text or "").lower()):
+    for token in _TOKEN.findall(_lower(text)):
         if token in _ENDS:
             found.append(words)
             words = []
         else:
-            words.append(token)
+            words.append(known.setdefault(token, token))
     return [s for s in [*found, words] if s]
 
 
@@ -148,7 +156,8 @@ def _evidence(toxic: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 def fit_toxicity(texts: list[str | None], toxic: list[int]) -> ToxicityModel:
     """A model from documents and their labels (0 or 1)."""
-    documents = [_sentences(t) for t in texts]
+    known: dict[str, str] = {}
+    documents = [_sentences(t, known) for t in texts]
     # Sentences that documents share count once, else every word of a much copied toxic document would look telling.
     distinct: list[set[str]] = [set(), set()]
     for sentences, label in zip(documents, toxic, strict=True):
@@ -160,7 +169,8 @@ def fit_toxicity(texts: list[str | None], toxic: list[int]) -> ToxicityModel:
             for f in features(word)[:4]:
                 count[f] += n
     scale = max(1, len(distinct[1])) / max(1, len(distinct[0]))
-    telling = {f for f, n in bad.items() if n >= LEAST_SENTENCES and n >= LEAST_RATIO * scale * clean[f]}
+    least = min(LEAST_SENTENCES, max(2, len(distinct[1]) // 50))  # a small sample repeats its words less often
+    telling = {f for f, n in bad.items() if n >= least and n >= LEAST_RATIO * scale * clean[f]}
     marks = {w: int(not telling.isdisjoint(features(w)[:4])) for w in {w for s in distinct[1] for w in s.split()}}
     labelled = [(s, [marks[w] if label else 0 for w in s]) for d, label in zip(documents, toxic, strict=True) for s in d]
     marked = [x for x in labelled if any(x[1])]
@@ -210,7 +220,7 @@ def _judge(tokens: list[list[str]], model: ToxicityModel, cache: dict) -> tuple[
 
 def score_texts(texts: list[str | None], model: ToxicityModel, cache: dict) -> tuple[np.ndarray, list[list[dict]]]:
     """Scores and offending spans (code points, end exclusive) of several texts."""
-    tokens = [[*_TOKEN.findall((text or "").lower()), "\n"] for text in texts]
+    tokens = [[*_TOKEN.findall(_lower(text)), "\n"] for text in texts]
     evidence, toxic = _judge(tokens, model, cache)
     score = 1 / (1 + np.exp(-np.clip(model.slope * evidence + model.shift, -30, 30)))
     spans, end = [], 0
@@ -220,7 +230,7 @@ def score_texts(texts: list[str | None], model: ToxicityModel, cache: dict) -> t
         if not len(hits):
             spans.append([])
             continue
-        places = [m.span() for m in _TOKEN.finditer(_same_length_lower(text))]
+        places = [m.span() for m in _TOKEN.finditer(_lower(text))]
         merged: list[dict] = []
         for k in hits.tolist():
             if merged and merged[-1]["k"] == k - 1:
@@ -231,22 +241,25 @@ def score_texts(texts: list[str | None], model: ToxicityModel, cache: dict) -> t
     return score, spans
 
 
-def _same_length_lower(text: str) -> str:
-    """Lower case for finding places: a character whose lower case is longer stays as it is."""
-    lower = text.lower()
-    return lower if len(lower) == len(text) else "".join(x if len(x := c.lower()) == 1 else c for c in text)
-
-
-def training_sample(docs: DataFrame, labels: DataFrame, held_out: Column, limit: int = TRAINING_DOCUMENTS) -> tuple[list, list]:
-    """Up to ``limit`` labelled documents outside ``held_out``, half of each label, the same in every run."""
+def training_sample(docs: DataFrame, labels: DataFrame, held_out: Column, limit: int = TRAINING_DOCUMENTS) -> DataFrame:
+    """Up to ``limit`` labelled documents (doc_id, text, toxic) outside ``held_out``, half of each label, the same in every run."""
     known = labels.filter(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     chosen = None
     for label in (0, 1):
         part = known.filter(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit // 2)
         chosen = part if chosen is None else chosen.unionByName(part)
     # At most `limit` short rows, so the texts can stay where they are.
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy("doc_id", "text").collect()
-    return [r["text"] for r in rows], [r["toxic"] for r in rows]
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+
+
+def fit_sample(sample: DataFrame) -> ToxicityModel:
+    """The model of a bounded sample (doc_id, text, toxic). One task fits it, so that no text passes through the driver."""
+    def fit(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = pd.concat([pd.DataFrame({"text": [], "toxic": []}), *(p[["text", "toxic"]] for p in parts)])
+        yield pd.DataFrame({"model": [pickle.dumps(fit_toxicity(rows["text"].tolist(), rows["toxic"].astype(int).tolist()))]})
+
+    # An empty partition runs the function too, so a model always comes back.
+    return pickle.loads(sample.repartition(1).sortWithinPartitions("doc_id", "text").mapInPandas(fit, "model binary").first()["model"])
 
 
 def toxicity_scores(docs: DataFrame, model: ToxicityModel, text_col: str = "text", into: str = "toxicity") -> DataFrame:
