@@ -7,11 +7,12 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, TimestampType
 
 from tickflow.operators.bars import corrected_bars, minute_bars, to_metrics
 from tickflow.schemas import TICK
 
-TICK_TIMED = TICK.add("event_time", "timestamp")
+TICK_TIMED = StructType([*TICK.fields, StructField("event_time", TimestampType())])
 
 
 def ticks(spark, rows):
