@@ -258,8 +258,8 @@ def fit_sample(sample: DataFrame) -> ToxicityModel:
         rows = pd.concat([pd.DataFrame({"text": [], "toxic": []}), *(p[["text", "toxic"]] for p in parts)])
         yield pd.DataFrame({"model": [pickle.dumps(fit_toxicity(rows["text"].tolist(), rows["toxic"].astype(int).tolist()))]})
 
-    # An empty partition runs the function too, so a model always comes back.
-    return pickle.loads(sample.repartition(1).sortWithinPartitions("doc_id", "text").mapInPandas(fit, "model binary").first()["model"])
+    fitted = sample.repartition(1).sortWithinPartitions("doc_id", "text").mapInPandas(fit, "model binary").first()
+    return pickle.loads(fitted["model"]) if fitted else fit_toxicity([], [])
 
 
 def toxicity_scores(docs: DataFrame, model: ToxicityModel, text_col: str = "text", into: str = "toxicity") -> DataFrame:
