@@ -59,6 +59,14 @@ def test_event_time_zones(spark):
     assert rows[4].event_time is None and rows[5].event_time is None
 
 
+def test_a_record_is_one_object_and_fields_have_their_type(spark):
+    values = ['{"symbol":"A","price":1}{"symbol":"B"}', '{"symbol":"A"} x', '{"symbol":"A"},{"symbol":"B"}', '[{"symbol":"A"}]', "{'symbol':'A'}",
+              '{"symbol":"123","extra":{"symbol":5}}', '{"symbol":5}', '{"symbol":true}', '{"symbol":{"a":1}}', '{"symbol":"true"}', '{"symbol":"-1","price":NaN}', '{"symbol":"B","price":"NaN"}']
+    rows = ticks.parse_ticks(envelopes(spark, values), keep=("offset",)).orderBy("offset").collect()
+    assert [r.symbol for r in rows] == [None] * 5 + ["123", None, None, None, "true", "-1", "B"]
+    assert rows[10].price != rows[10].price and rows[11].price is None
+
+
 def test_normalize_quotes(spark):
     rows = [("AAA", 101.004, 100.0, None, None, datetime(2026, 3, 2, 14, 0, 0)),
             ("BBB", 2.675, 0.0, 1234.9, 5.5e9, datetime(2026, 3, 2, 14, 0, 0, 250000)),

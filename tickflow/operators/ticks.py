@@ -91,37 +91,39 @@ def with_event_time(ticks: DataFrame, source: str = "timestamp", out: str = "eve
     return ticks.withColumn(out, F.when(dated, F.col(source).try_cast("timestamp")))
 
 
-def _text_field(name: str) -> Column:
-    """A parsed text field, null where the JSON holds a number, a boolean, a list or an object instead."""
-    text = F.col(f"_tick.{name}")
-    # Only text that looks like another type is checked against the record. Quotes inside texts are escaped, so the pattern meets keys only.
-    other_type = text.rlike(r"^(?:[-+0-9.eE]+|true|false|[\[{].*)$") & F.col("_json").rlike(rf'(?<!\\)"{name}"\s*:\s*[^"\s]')
-    return F.when(text.isNull() | ~other_type, text).alias(name)
+# Text fields keep their JSON type while the record is parsed, so that a number or an object in their place can be told apart.
+_RECORD = T.ArrayType(T.StructType([T.StructField(f.name, T.VariantType() if f.dataType == T.StringType() else f.dataType) for f in TICK.fields]))
 
 
-def _number_field(name: str) -> Column:
-    """A parsed double, null where the JSON holds the text ``"NaN"`` or ``"Infinity"`` instead of the bare word."""
-    number = F.col(f"_tick.{name}")
-    quoted = ~finite(number) & F.col("_json").rlike(rf'(?<!\\)"{name}"\s*:\s*"')
-    return F.when(number.isNull() | ~quoted, number).alias(name)
+def _field(name: str, type_: T.DataType) -> Column:
+    """One field of the parsed record in ``_ticks``; null where the JSON holds another type."""
+    value = F.when(F.size("_ticks") == 1, F.get("_ticks", F.lit(0))[name])
+    if type_ == T.StringType():
+        text = F.try_variant_get(value, "$", "string")
+        other = text.rlike(r"^(?:[-0-9]|true$|false$|[\[{])")  # the type is looked up for such texts only
+        return F.when(~other | (F.schema_of_variant(value) == "STRING"), text).alias(name)
+    if type_ == T.DoubleType():
+        # The parser takes the text "NaN" for the bare word; only such values are looked up in the record.
+        quoted = F.isnan(value) | (F.abs(value) == float("inf"))
+        return F.when(~quoted | ~F.col("_json").rlike(rf'(?<!\\)"{name}"\s*:\s*"'), value).alias(name)
+    return value.alias(name)
 
 
 def parse_ticks(envelopes: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Decode each record's UTF-8 JSON value against the fixed tick schema.
 
     Missing, null or wrongly typed fields become null, unknown fields are
-    ignored, and a value that is null, empty or no JSON object (text after the
-    object included) gives every field null. The broker time is kept as
-    ``kafka_ts``; ``event_time`` comes from the payload. ``keep`` names envelope
-    columns to carry along (e.g. offsets).
+    ignored, and a value that is null, empty or anything but one JSON object
+    gives every field null. The broker time is kept as ``kafka_ts``;
+    ``event_time`` comes from the payload. ``keep`` names envelope columns to
+    carry along (e.g. offsets).
     """
     text = F.col("value").cast("string")
-    data = F.when(text.rlike(r"^\s*\{") & text.rlike(r"\}\s*$"), F.from_json(text, TICK))
+    # As the only element of a list, the object can't be followed by anything else.
+    data = F.when(text.rlike(r"^\s*\{") & text.rlike(r"\}\s*$"), F.from_json(F.concat(F.lit("["), text, F.lit("]")), _RECORD, {"allowSingleQuotes": "false"}))
     # Behind a generator the record is parsed once, also when a later filter uses its fields.
-    parsed = envelopes.select(*keep, F.col("timestamp").alias("kafka_ts"), text.alias("_json"), F.explode(F.array(data)).alias("_tick"))
-    kinds = {T.StringType(): _text_field, T.DoubleType(): _number_field}
-    fields = [kinds[f.dataType](f.name) if f.dataType in kinds else F.col(f"_tick.{f.name}").alias(f.name) for f in TICK.fields]
-    return with_event_time(parsed.select(*keep, *fields, "kafka_ts"))
+    parsed = envelopes.select(*keep, F.col("timestamp").alias("kafka_ts"), text.alias("_json"), F.explode(F.array(data)).alias("_ticks"))
+    return with_event_time(parsed.select(*keep, *[_field(f.name, f.dataType) for f in TICK.fields], "kafka_ts"))
 
 
 def encode_ticks(ticks: DataFrame) -> DataFrame:
