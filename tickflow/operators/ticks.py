@@ -99,9 +99,7 @@ def _field(name: str, type_: T.DataType) -> Column:
     """One field of the parsed record in ``_ticks``; null where the JSON holds another type."""
     value = F.when(F.size("_ticks") == 1, F.get("_ticks", F.lit(0))[name])
     if type_ == T.StringType():
-        text = F.try_variant_get(value, "$", "string")
-        other = text.rlike(r"^(?:[-0-9]|true$|false$|[\[{])")  # the type is looked up for such texts only
-        return F.when(~other | (F.schema_of_variant(value) == "STRING"), text).alias(name)
+        return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string")).alias(name)
     if type_ == T.DoubleType():
         # The parser takes the text "NaN" for the bare word; only such values are looked up in the record.
         quoted = F.isnan(value) | (F.abs(value) == float("inf"))

@@ -47,3 +47,28 @@ def prior_max(df: DataFrame, order_col: str, value_col: str, out: str,
               .join(days, on="_day", how="left"))
     result = joined.withColumn(out, F.greatest("_m_in", "_m_day", "_m_days"))
     return result.drop("_o_us", "_bucket", "_day", "_m_in", "_m_day", "_m_days")
+
+
+def as_of(rows: DataFrame, history: DataFrame, key: str, time: str, history_time: str, values: list[str], bucket: str = "hour") -> DataFrame:
+    """``rows`` with the ``values`` of their key's latest ``history`` row at or before their ``time``.
+
+    ``history`` has at most one row for each key and time. ``values`` are null where
+    no earlier row exists. Both sides are cut into buckets of time, so that a busy key
+    is spread over many tasks; each bucket begins with the last row of those before
+    it, which comes from a summary with one row for each key and bucket.
+    """
+    both = F.struct(history_time, *values)
+    of = lambda c: F.date_trunc(bucket, F.col(c)).alias("_bucket")
+    past = history.filter(F.col(key).isNotNull() & F.col(history_time).isNotNull()).select(F.col(key), F.col(history_time).alias("_time"), of(history_time), both.alias("_past"))
+    now = rows.select(F.col(key), F.col(time).alias("_time"), of(time), F.struct(*rows.columns).alias("_row"))
+    # The last history row of each bucket, carried on to the next ones that need it.
+    ends = past.groupBy(key, "_bucket").agg(F.max_by("_past", "_time").alias("_last"))
+    needed = now.select(key, "_bucket").distinct().withColumn("_last", F.lit(None).cast(ends.schema["_last"].dataType))
+    order = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = ends.unionByName(needed).groupBy(key, "_bucket").agg(F.first("_last", ignorenulls=True).alias("_last"))
+    carried = buckets.withColumn("_past", F.last("_last", ignorenulls=True).over(order)).filter(F.col("_past").isNotNull()).select(key, F.lit(None).cast("timestamp").alias("_time"), "_bucket", "_past")
+    # History rows come first among equal times, carried ones first of all.
+    joined = past.unionByName(carried).withColumn("_row", F.lit(None).cast(now.schema["_row"].dataType)).unionByName(now.withColumn("_past", F.lit(None).cast(past.schema["_past"].dataType)))
+    until = Window.partitionBy(key, "_bucket").orderBy(F.col("_time").asc_nulls_first(), F.col("_row").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    found = joined.withColumn("_past", F.last("_past", ignorenulls=True).over(until)).filter(F.col("_row").isNotNull())
+    return found.select("_row.*", *[F.col(f"_past.{c}").alias(c) for c in [history_time, *values]])

@@ -10,15 +10,15 @@ root and return what they wrote, read back.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.functions.text import partition_key, to_json_records, ts_literal
 from tickflow.operators import bars as bar_ops
-from tickflow.operators import models, quality, ticks
-from tickflow.plans.warehouse import EVALUATION_TIME, MERGE_CUTOFF, Warehouse
+from tickflow.operators import models, prices, quality, ticks
+from tickflow.plans.warehouse import EVALUATION_TIME, FIRST_DAY, LAST_DAY, MERGE_CUTOFF, Warehouse
 from tickflow.schemas import GATE_REPORT, METRICS, METRICS_FIELDS, SUITE_REPORT
 from tickflow.sources import tables
 from tickflow.sources.broker import publish_ticks
@@ -95,6 +95,18 @@ def daily_candles(spark: SparkSession, root: str) -> DataFrame:
     return ticks.daily_ohlc(ticks.parse_ticks(Warehouse(spark, root).envelopes(), keep=("topic", "partition", "offset")))
 
 
+def quote_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Each published tick beside its symbol's latest quote poll at that time."""
+    w = Warehouse(spark, root)
+    return prices.quote_at_tick(ticks.parse_ticks(w.envelopes(), keep=("topic", "partition", "offset")), w.quotes())
+
+
+def minute_prices(spark: SparkSession, root: str, first_day: date = FIRST_DAY, last_day: date = LAST_DAY) -> DataFrame:
+    """A price for every active symbol and session minute, the last one carried on."""
+    w = Warehouse(spark, root)
+    return prices.filled_minutes(ticks.parse_ticks(w.envelopes(), keep=("topic", "partition", "offset")), w.universe(), first_day, last_day)
+
+
 # ---------------------------------------------------------------- bars
 
 def batch_minute_bars(spark: SparkSession, root: str) -> DataFrame:

@@ -9,7 +9,7 @@ A warehouse folder holds one Parquet table per relation, ``<name>.parquet``:
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +24,8 @@ from tickflow.sources.tables import read_metrics
 EVALUATION_TIME = datetime(2026, 3, 27, 22, 0, 0)
 # Default split point of the incremental mart refresh.
 MERGE_CUTOFF = datetime(2026, 3, 20, 0, 0, 0)
+# First and last day of the filled minutes.
+FIRST_DAY, LAST_DAY = date(2026, 3, 2), date(2026, 3, 27)
 
 
 def _typed(df: DataFrame, schema) -> DataFrame:
