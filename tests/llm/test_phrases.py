@@ -6,6 +6,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 
 from tickflow.llm import phrases
 
@@ -63,6 +64,21 @@ def test_paths_write_out_fixed_expressions(spark):
     assert found == {("once upon a time there was", 6, 12), ("there was a", 3, 22), ("was a king", 3, 12), ("was a queen", 3, 10)}
 
 
+def test_counts_do_not_depend_on_how_much_a_task_holds():
+    rows = made_up_texts()
+    batch = pa.RecordBatch.from_pydict({"lang": [lang or "und" for _, lang in rows], "text": [(t or "").encode() for t, _ in rows]})
+
+    def counts(held):
+        total = Counter()
+        for part in phrases._count_phrases(iter([batch]), 3, held):
+            placed = part.append_column("place", pa.array([0] * len(part)))
+            for r in phrases._unfold(placed).to_pylist():
+                total[r["lang"], r["words"], r["phrase"]] += r["count"]
+        return total
+
+    assert counts(40) == counts(1000) == counts(1 << 20)
+
+
 def test_no_texts_give_no_collocations(spark, no_docs, odd_docs):
     assert phrases.collocations(no_docs).count() == 0
     assert phrases.collocations(odd_docs).count() == 0

@@ -91,15 +91,16 @@ def _count_phrases(batches: Iterator[pa.RecordBatch], max_words: int, counted_by
             while start < len(plain):
                 end = plain.find(b" ", start + counted_bytes)  # only a very long text goes on after this
                 end = len(plain) if end < 0 else end
-                runs.setdefault(lang, []).extend(plain[start:end].replace(END, b" . ").split())
+                runs.setdefault(lang, []).append(plain[start:end].replace(END, b" . "))
                 held[lang] += end - start
                 start = end
                 if held[lang] >= counted_bytes:
-                    yield from _flows(lang, runs[lang], max_words)
-                    runs[lang], held[lang] = runs[lang][len(runs[lang]) - max_words + 1:], 0
+                    words = b" ".join(runs[lang]).split()
+                    yield from _flows(lang, words, max_words)
+                    runs[lang], held[lang] = words[len(words) - max_words + 1:], 0
             runs.setdefault(lang, []).append(END)
-    for lang, words in runs.items():
-        yield from _flows(lang, words + [END] * max_words, max_words)
+    for lang, parts in runs.items():
+        yield from _flows(lang, b" ".join(parts).split() + [END] * max_words, max_words)
 
 
 def _unfold(batch: pa.RecordBatch) -> pa.Table:
