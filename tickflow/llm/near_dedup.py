@@ -230,8 +230,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75, id_col:
     def pair(other: str) -> list[Column]:
         return [F.least("id", other).alias("a"), F.greatest("id", other).alias("b")]
 
-    hub = F.explode(F.array("h0", "h1", "h2", "h3")).alias("hub")
-    pairs = measured(members.join(crowded.select("band", hub).distinct(), "band").filter("id <> hub").select(*pair("hub")).distinct(), "hub-pairs")
+    # Near copies share most of their buckets, so a document's hubs are gathered before they become pairs.
+    hubs = members.join(crowded, "band").groupBy("id").agg(F.collect_set(F.array("h0", "h1", "h2", "h3")).alias("hubs"))
+    hubs = hubs.select("id", F.explode(F.array_distinct(F.flatten("hubs"))).alias("hub")).filter("id <> hub")
+    pairs = measured(hubs.select(*pair("hub")).distinct(), "hub-pairs")
     links = linked(pairs, "hub-links")
     groups = connected(links)
 
