@@ -10,7 +10,7 @@ from fractions import Fraction
 
 from pyspark.sql import functions as F
 
-from tickflow.functions.numeric import ExactMean, exact_mean_aggregate, round_columns
+from tickflow.functions.numeric import ExactMean, exact_mean_aggregate, round_columns, round_decimal_text
 
 
 def reference_round(value: Fraction, places: int) -> float:
@@ -109,3 +109,21 @@ def test_means_outside_the_fast_path(spark):
     for g, row in got.items():
         assert row.m2 == decimal_text_mean(by[g], 2)
         assert row.m4 == decimal_text_mean(by[g], 4)
+
+
+def test_finely_written_values_stay_exact(spark):
+    """Means, highs and lows of values with 7 to 20 decimals, among them means that are ties or miss one by the last digit."""
+    rng = random.Random(5)
+    groups = [[516.445 + d for d in (0.000000000001, -0.000000000001)], [1.00499999999999], [0.004999999999999999, 0.005], [0.1234567890123, -0.1234567890123]]
+    for _ in range(600):
+        middle, sign = rng.randint(0, 99999) / 100 + 0.005, rng.choice([1, -1])
+        steps = [rng.randint(1, 999) / 10 ** rng.randint(11, 15) for _ in range(rng.randint(1, 3))]
+        pairs = [Decimal(repr(middle)) + Decimal(repr(s)) * k for s in steps for k in (1, -1)]
+        groups.append([sign * float(round(v, 13)) for v in pairs] + ([sign * (middle - 1e-12)] if rng.random() < 0.3 else []))
+        groups.append([rng.uniform(-1, 1) * 10 ** rng.randint(-3, 4) for _ in range(rng.randint(1, 5))])
+    df = spark.createDataFrame([(g, x) for g, values in enumerate(groups) for x in values], "g int, x double")
+    means = [ExactMean("m2", F.col("x"), 2), ExactMean("m4", F.col("x"), 4)]
+    got = {r.g: r for r in exact_mean_aggregate(df, ["g"], means, [F.max("x").alias("high")]).withColumn("high", round_decimal_text(F.col("high"), 2)).collect()}
+    for g, values in enumerate(groups):
+        assert (got[g].m2, got[g].m4) == (decimal_text_mean(values, 2), decimal_text_mean(values, 4)), values
+        assert got[g].high == reference_round(Fraction(Decimal(repr(max(values)))), 2), values

@@ -15,15 +15,16 @@ Two notions of "exact" are used, each where it belongs:
 * A mean (:class:`ExactMean`) is the exact mean of the values as written,
   the decimal text of each double (``Double.toString``), e.g. the mean of
   1.13 and 1.14 is exactly 1.135 and rounds to 1.14. Values are cast to
-  ``decimal(38,10)`` (NaN and infinities become null), summed exactly, and
+  decimals (NaN and infinities become null), summed exactly, with a sum of its
+  own for what lies beyond ten decimals, and
   the mean is rounded with an integral division, ``(2|S| + n) div 2n``. The
   aggregate is a plain ``sum`` and ``count``, so partial (map-side)
   aggregation and streaming state work as for any ``avg``.
 
 A single value is rounded exactly when ``|x| * 10**places < 4e18``; a larger
 double has no further decimals and stays as it is. Non-finite values are treated
-as missing. A mean's values that the decimal type can't hold exactly (from 1e13,
-or with more than ten decimals) are summed as doubles beside the exact sum.
+as missing. A mean's values count with up to 24 decimals; values from 1e13 on are
+summed as doubles beside the exact sum.
 """
 
 from __future__ import annotations
@@ -83,11 +84,13 @@ class ExactMean:
 
     @property
     def helpers(self) -> list[str]:
-        return [self.col(k) for k in ("hi", "lo", "slow", "rough", "ok", "shi", "slo", "sslow", "srough", "n")]
+        return [self.col(k) for k in ("hi", "lo", "slow", "fine", "rough", "ok", "shi", "slo", "sslow", "sfine", "srough", "n")]
 
 
 # Decimal type of a mean's input values outside the fast path.
 MEAN_INPUT = "decimal(28,10)"
+# A value below 1e13 with all the decimals that count, and what it has beyond ten of them.
+_FULL_INPUT, _FINE_INPUT = "decimal(37,24)", "decimal(24,24)"
 # From here on, values are summed as doubles: rounded results stay below 2**63.
 _DECIMAL_LIMIT = 1e13
 # Sums are carried with 20 integer digits, which keeps every later step
@@ -106,7 +109,8 @@ def add_mean_inputs(df: DataFrame, means: list[ExactMean]) -> DataFrame:
     ``N / 1e6 == x`` proves that ``N`` is the value's decimal text scaled by
     a million (no other decimal with six fraction digits is that close to
     ``x``). ``N`` is split into 31-bit limbs so that long sums cannot
-    overflow. Other values are cast to ``decimal(28,10)``.
+    overflow. Other values are cast to ``decimal(28,10)``; what that rounds off
+    is summed beside it.
     """
     cols = {}
     for m in means:
@@ -115,6 +119,7 @@ def add_mean_inputs(df: DataFrame, means: list[ExactMean]) -> DataFrame:
             cols[m.col("hi")] = F.shiftright(v, 31)
             cols[m.col("lo")] = v.bitwiseAND(F.lit(_LOW_MASK))
             cols[m.col("slow")] = F.lit(None).cast(MEAN_INPUT)
+            cols[m.col("fine")] = F.lit(None).cast(_FINE_INPUT)
             cols[m.col("rough")] = F.lit(None).cast("double")
             cols[m.col("ok")] = v.isNotNull()
             continue
@@ -125,9 +130,10 @@ def add_mean_inputs(df: DataFrame, means: list[ExactMean]) -> DataFrame:
         n_long = F.when(fast, n.cast("long"))
         cols[m.col("hi")] = F.shiftright(n_long, 31)
         cols[m.col("lo")] = n_long.bitwiseAND(F.lit(_LOW_MASK))
-        exact = (F.abs(x) < F.lit(_DECIMAL_LIMIT)) & F.coalesce(x.try_cast(MEAN_INPUT).cast("double") == x, F.lit(False))
-        cols[m.col("slow")] = F.when(ok & ~fast & exact, x.try_cast(MEAN_INPUT))
-        cols[m.col("rough")] = F.when(ok & ~fast & ~exact, x)
+        slow = F.when(ok & ~fast & (F.abs(x) < F.lit(_DECIMAL_LIMIT)), x)
+        cols[m.col("slow")] = slow.try_cast(MEAN_INPUT)
+        cols[m.col("fine")] = (slow.try_cast(_FULL_INPUT) - slow.try_cast(MEAN_INPUT).cast(_FULL_INPUT)).cast(_FINE_INPUT)
+        cols[m.col("rough")] = F.when(ok & (F.abs(x) >= F.lit(_DECIMAL_LIMIT)), x)
         cols[m.col("ok")] = ok
     return df.withColumns(cols)
 
@@ -137,7 +143,7 @@ def mean_partials(means: list[ExactMean]) -> list[Column]:
     aggs = []
     for m in means:
         aggs += [F.sum(m.col("hi")).alias(m.col("shi")), F.sum(m.col("lo")).alias(m.col("slo")),
-                 F.sum(m.col("slow")).alias(m.col("sslow")),
+                 F.sum(m.col("slow")).alias(m.col("sslow")), F.sum(m.col("fine")).alias(m.col("sfine")),
                  F.sum(m.col("rough")).alias(m.col("srough")), F.count_if(F.col(m.col("ok"))).alias(m.col("n"))]
     return aggs
 
@@ -154,17 +160,28 @@ def _exact_total(m: ExactMean) -> Column:
     return (fast + slow).cast(f"decimal({_SUM_DIGITS},10)")
 
 
-def rounded_mean(total: Column, count: Column, places: int, scale: int = 10) -> Column:
+def rounded_mean(total: Column, count: Column, places: int, scale: int = 10, fine: Column | None = None) -> Column:
     """``total / count`` rounded half away from zero to ``places``, exactly.
 
     ``total`` is an exact decimal sum with ``scale`` fraction digits. With
     ``u = count / 10**places`` the result is
     ``sign(total) * ((2|total| + u) div 2u) / 10**places``; ``div`` divides
     decimals exactly to an integer. Null when the count is 0.
+
+    ``fine`` is a part of the sum beyond those digits. All of it that makes whole
+    units of the last digit joins ``total``. The rest, at most half a unit, only
+    matters by the whole units of its double, since ``2u`` is a multiple of them.
     """
-    t = F.abs(total.cast(f"decimal({_SUM_DIGITS},{scale})"))
+    sum_type = f"decimal({_SUM_DIGITS},{scale})"
+    total, rest = total.cast(sum_type), F.lit(0).cast(sum_type)
+    if fine is not None:
+        near = F.round(fine, scale)
+        total = (total + near).cast(sum_type)
+        left = (fine - near) * F.signum(total).cast("int").cast("decimal(1,0)")
+        rest = F.floor(left + left, F.lit(scale)).cast(sum_type)
+    t = F.abs(total)
     unit = count.cast("decimal(20,0)") / F.lit(10 ** places).cast("decimal(10,0)")
-    k = F.call_function("div", t + t + unit, unit + unit) * F.signum(total).cast("long")
+    k = F.call_function("div", t + t + rest + unit, unit + unit) * F.signum(total).cast("long")
     return F.when(count > 0, _scaled_double(k, places))
 
 
@@ -191,7 +208,8 @@ def finish_means(df: DataFrame, means: list[ExactMean]) -> DataFrame:
     cols = {}
     for m in means:
         quick, usable = _long_mean(m)
-        exact = rounded_mean(_exact_total(m), F.col(m.col("n")), m.places, 0 if m.integral else 10)
+        fine = None if m.integral else F.coalesce(F.col(m.col("sfine")), F.lit(0).cast(_FINE_INPUT))
+        exact = rounded_mean(_exact_total(m), F.col(m.col("n")), m.places, 0 if m.integral else 10, fine)
         rough = F.col(m.col("srough"))
         near = F.round((_exact_total(m).cast("double") + rough) / F.col(m.col("n")), m.places)
         cols[m.name] = F.when(rough.isNotNull(), near).when(usable, quick).otherwise(exact)
@@ -213,8 +231,8 @@ def round_decimal_text(x: Column, places: int) -> Column:
     it keeps extremes (highs and lows) consistent with the means beside them.
     """
     value = x.cast("double")
-    v = F.when(finite(value), value.try_cast(MEAN_INPUT))
-    return F.when(finite(value) & (F.abs(value) >= F.lit(_DECIMAL_LIMIT)), F.round(value, places)).otherwise(F.round(v, places).cast("double"))
+    v = F.when(finite(value), value).try_cast(f"decimal(28,{places})")  # rounds the text once
+    return F.when(finite(value) & (F.abs(value) >= F.lit(_DECIMAL_LIMIT)), F.round(value, places)).otherwise(v.cast("double"))
 
 
 def _binary_parts(df: DataFrame, src: Column, places: int, prefix: str) -> DataFrame:
