@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import zlib
 from collections import Counter, defaultdict
 from datetime import datetime
 
@@ -79,6 +80,29 @@ def test_added_tokens_inside_a_text_keep_their_ids(spark):
     assert {p.doc_id: np.frombuffer(p.ids, "<u4").tolist() for p in pieces} == {k: [*tokenizer.encode(t, add_special_tokens=False).ids, 0] for k, t in enumerate(texts)}
 
 
+def test_long_white_space_keeps_its_ids(spark, scratch):
+    from tokenizers import Tokenizer
+
+    texts = [" " * 1_000_000, "a b" + " " * 1_000_000 + "word", "x\n" + "\n " * 20_000 + "<|endoftext|>y", " " * 9_999 + "z"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(os.path.join(scratch, "documents.parquet"))
+    tokenizer = Tokenizer.from_file(queries.tokenizer_path())
+    pieces = defaultdict(dict)
+    for p in queries.packed_documents(spark, scratch).collect():
+        pieces[p.doc_id][p.start] = (p.length, p.ids_crc32)
+    for k, text in enumerate(texts):
+        ids = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 0], "<u4")
+        assert sum(length for length, _ in pieces[k].values()) == len(ids)
+        assert all(zlib.crc32(ids[at:at + length].tobytes()) == crc for at, (length, crc) in pieces[k].items())
+
+
+def test_exchanges_go_on_until_they_save_nothing(spark):
+    # Texts of one to 60 one-token words, packed in batches of about 180 at first.
+    docs = spark.createDataFrame([(k, " the" * (k * 37 % 60 + 1)) for k in range(1500)], "doc_id long, text string").repartition(8)
+    pieces = packing.pack_documents(docs, queries.tokenizer_path(), 64, batch_bytes=40_000, exchange_rows=200).cache()
+    used, least = pieces.select("sequence_id").distinct().count(), packing.lower_bound(np.array([p.length for p in pieces.select("length").collect()]), 64)
+    assert pieces.count() == 1500 and least <= used <= 1.02 * least
+
+
 def test_the_bound_holds_and_is_met_where_pieces_fit():
     random = np.random.default_rng(2)
     for _ in range(50):

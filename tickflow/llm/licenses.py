@@ -5,7 +5,8 @@ match votes for a diagonal: the offset of the document's word from the notice's.
 Words that a document copies in order all vote for one diagonal; an inserted or
 missing word moves the rest to a neighbouring one. So the votes are counted by
 diagonal, neighbouring diagonals that continue each other are merged into spans,
-and a span counts if enough of the notice's words stand in it.
+and a span counts if enough of the notice's words stand in it. A word of the notice
+counts once, so repeating a few of them makes no notice.
 
 Phrases that name a licence outright must match word for word, which is a
 diagonal with all its votes.
@@ -89,16 +90,17 @@ def find_notices(docs: DataFrame, notices: tuple[Notice, ...] = PHRASES + NOTICE
     # The notices are the few lines above, so their runs go to every task. The words are compared too, not only their hash.
     votes = (each.join(F.broadcast(table), "run", "left")
              .withColumn("notice", F.when(F.col("copy") == F.array("w0", "w1", "w2"), F.col("notice")))
-             .select("row", "doc_id", "n_words", "notice", "runs", "exact", "label", "start", (F.col("start") - F.col("at")).alias("diagonal")))
+             .select("row", "doc_id", "n_words", "notice", "runs", "exact", "label", "start", "at", (F.col("start") - F.col("at")).alias("diagonal")))
     # One exchange by document serves all the steps below.
     diagonals = (votes.repartition("row").groupBy("row", "doc_id", "n_words", "notice", "runs", "exact", "label", "diagonal")
-                 .agg(F.count("*").alias("votes"), F.min("start").alias("start"), (F.max("start") + RUN).alias("end")))
+                 .agg(F.collect_set("at").alias("places"), F.max("at").alias("last"), F.min("start").alias("start"), (F.max("start") + RUN).alias("end")))
     order = Window.partitionBy("row", "notice").orderBy("start", "diagonal")
     reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    apart = F.col("exact") | F.coalesce((F.abs(F.col("diagonal") - F.lag("diagonal").over(order)) > DRIFT) | (F.col("start") > reached + GAP), F.lit(True))
+    # A diagonal continues the one before only if it gets further in the notice.
+    apart = F.col("exact") | F.coalesce((F.abs(F.col("diagonal") - F.lag("diagonal").over(order)) > DRIFT) | (F.col("start") > reached + GAP) | (F.col("last") <= F.lag("last").over(order)), F.lit(True))
     merged = (diagonals.withColumn("apart", apart.cast("int")).withColumn("span", F.sum("apart").over(order))
               .groupBy("row", "doc_id", "n_words", "notice", "runs", "exact", "label", "span")
-              .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.least(F.lit(1.0), F.sum("votes") / F.first("runs")).alias("score")))
+              .agg(F.min("start").alias("start"), F.max("end").alias("end"), (F.size(F.array_distinct(F.flatten(F.collect_list("places")))) / F.first("runs")).alias("score")))
     enough = F.col("notice").isNotNull() & F.when(F.col("exact"), F.col("score") == 1).otherwise(F.col("score") >= COVERAGE)
     return (merged.groupBy("row", "doc_id", "n_words").agg(F.sort_array(F.collect_list(F.when(enough, F.struct("start", "end", "label", "exact", "score")))).alias("spans"))
             .select("doc_id", "n_words", "spans"))

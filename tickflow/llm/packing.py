@@ -7,7 +7,7 @@
 2. Sequences with a gap then give up their pieces: all of them where the bound
    isn't met, and in any case the emptiest one. These pieces are exchanged
    between partitions and packed again, until one partition packs what is left
-   or no round saves anything more.
+   or a round saves no sequence.
 
 Only lengths and places travel in the second step; token ids move once, for the
 few pieces whose place changed.
@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import functools
 import json
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -31,8 +32,8 @@ from tickflow.llm.common import stored
 BATCH_BYTES = 96 << 20
 #: Pieces that one task packs when they are exchanged.
 EXCHANGE_ROWS = 500_000
-#: Rounds of exchange at most.
-ROUNDS = 4
+#: White space of this length and more is left to ``tokenizers``: the faster encoder's pattern runs out of stack near a million characters.
+LONG_SPACE = re.compile(r"\s{10000}")
 
 #: How byte-level BPE splits text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -62,6 +63,20 @@ def byte_bpe(path: str):
     return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+@functools.lru_cache(maxsize=2)
+def _plain_encoder(path: str):
+    import tokenizers
+
+    return tokenizers.Tokenizer.from_file(path)
+
+
+def token_ids(text: str, path: str) -> list[int]:
+    """The ids that ``tokenizers`` gives a text, without special tokens around it."""
+    if LONG_SPACE.search(text):
+        return _plain_encoder(path).encode(text, add_special_tokens=False).ids
+    return byte_bpe(path).encode(text, allowed_special="all")
+
+
 def cut(length: int, capacity: int) -> list[tuple[int, int]]:
     """(start, length) of a document's pieces: all full but the first, which takes what is over."""
     first = length % capacity or min(length, capacity)
@@ -130,7 +145,7 @@ def place(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, n
 
 def _tokenise(tokenizer: str, capacity: int, end_id: int, batch_bytes: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, key = byte_bpe(tokenizer), TaskContext.get().partitionId() << 33
+        key = TaskContext.get().partitionId() << 31
         rows: list[tuple] = []
         made, held = 0, 0
 
@@ -148,7 +163,7 @@ def _tokenise(tokenizer: str, capacity: int, end_id: int, batch_bytes: int):
 
         for batch in batches:
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                ids = np.array([*encoder.encode(text or "", allowed_special="all"), end_id], dtype="<u4")
+                ids = np.array([*token_ids(text or "", tokenizer), end_id], dtype="<u4")
                 for k, (start, length) in enumerate(cut(len(ids), capacity)):
                     rows.append((doc, k, start, length, ids[start:start + length].tobytes()))
                 held += 4 * len(ids) + 100
@@ -162,7 +177,7 @@ def _tokenise(tokenizer: str, capacity: int, end_id: int, batch_bytes: int):
 
 def _repack(capacity: int, first_id: int, rows_a_task: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, made = first_id + (TaskContext.get().partitionId() << 33), 0
+        key, made = first_id + (TaskContext.get().partitionId() << 31), 0
         rows, lengths, held = [], [], 0
 
         def packed():
@@ -184,6 +199,10 @@ def _repack(capacity: int, first_id: int, rows_a_task: int):
     return run
 
 
+def _sequences(pieces: DataFrame) -> int:
+    return pieces.select("sequence_id").distinct().count()
+
+
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0, id_col: str = "doc_id", text_col: str = "text",
                    batch_bytes: int = BATCH_BYTES, exchange_rows: int = EXCHANGE_ROWS) -> DataFrame:
     """Pieces of all documents, each with its token ids and its place in a packed sequence.
@@ -202,19 +221,17 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id
     pieces = stored(texts.mapInArrow(_tokenise(tokenizer, capacity, end_id, batch_bytes), _PIECES), "pieces")
     places = ["piece_row", "length", "sequence_id", "offset", "settled"]
     open_ = pieces.filter(~F.col("settled")).select(*places)
-    done, left, before = [], open_.count(), None
-    for turn in range(1, ROUNDS + 1):
-        if not left:
-            break
+    done, turn = [], 0
+    while left := open_.count():
+        turn += 1
         parts = -(-left // exchange_rows)
-        open_ = stored(open_.select("piece_row", "length").repartition(parts, F.xxhash64("piece_row", F.lit(turn)))
-                       .mapInArrow(_repack(capacity, turn << 59, exchange_rows * 2), "piece_row long, length long, sequence_id long, offset long, settled boolean"), "exchange")
-        before, left = left, open_.filter(~F.col("settled")).count()
-        last = parts == 1 or turn == ROUNDS or left > 0.9 * before
-        done.append(open_ if last else open_.filter("settled"))
-        if last:
+        packed = stored(open_.select("piece_row", "length").repartition(parts, F.xxhash64("piece_row", F.lit(turn)))
+                       .mapInArrow(_repack(capacity, turn << 52, exchange_rows * 2), "piece_row long, length long, sequence_id long, offset long, settled boolean"), "exchange")
+        if parts == 1 or _sequences(packed) >= _sequences(open_):
+            done.append(packed)
             break
-        open_ = open_.filter(~F.col("settled"))
+        done.append(packed.filter("settled"))
+        open_ = packed.filter(~F.col("settled"))
     columns = ["doc_id", "piece", "start", "length", "ids", "sequence_id", "offset"]
     settled = pieces.filter("settled").select(*columns)
     if not done:
