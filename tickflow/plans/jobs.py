@@ -107,6 +107,15 @@ def minute_prices(spark: SparkSession, root: str, first_day: date = FIRST_DAY, l
     return prices.filled_minutes(ticks.parse_ticks(w.envelopes(), keep=("topic", "partition", "offset")), w.universe(), first_day, last_day)
 
 
+def implausible_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Stored bars with a price far from their symbol's last week, written to their own table and read back."""
+    w = Warehouse(spark, root)
+    found = prices.price_outliers(w.metrics())
+    table = tables.VersionedTable(spark, f"{w.output('outliers')}/price_outliers", found.schema)
+    table.replace(found)
+    return table.read()
+
+
 # ---------------------------------------------------------------- bars
 
 def batch_minute_bars(spark: SparkSession, root: str) -> DataFrame:
