@@ -9,6 +9,16 @@ e.g. ``refresh_daily_mart``, ``dq_suite``, ``dq_gate_history`` or
     python -m tickflow gate <warehouse folder> <report folder> [--as-of TIME]
 
 stores the quality gate's report and exits with 1 if it has errors.
+
+    python -m tickflow consume <topic> <store> [--brokers HOST:PORT] [--once]
+    python -m tickflow produce <warehouse folder> <topic> --checkpoint FOLDER [--brokers HOST:PORT] [--once]
+
+run the tick consumer and the quote producer until they are stopped. Without brokers
+the topic is a folder of files; ``--once`` ends when all that is there has been handled.
+
+    python -m tickflow restore <archive folder> <fact table>
+
+rebuilds a lost fact table from the consumer's archive.
 """
 
 from __future__ import annotations
@@ -19,7 +29,10 @@ import sys
 from datetime import datetime, timezone
 
 from tickflow.plans import jobs
+from tickflow.plans.warehouse import Warehouse
 from tickflow.session import build_session
+from tickflow.sources.tables import restore_metrics
+from tickflow.streaming.service import start_consumer, start_producer
 
 
 def available_jobs() -> dict:
@@ -41,6 +54,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("output", nargs="?")
     parser.add_argument("--format", default="parquet", choices=["parquet", "json"])
     parser.add_argument("--as-of", type=datetime.fromisoformat, help="evaluation time of the gate, in UTC (default: now)")
+    parser.add_argument("--brokers", help="Kafka servers of the topic")
+    parser.add_argument("--checkpoint", help="where the producer keeps its progress")
+    parser.add_argument("--once", action="store_true", help="stop when all that is there has been handled")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     registry = available_jobs()
@@ -52,6 +68,16 @@ def main(argv: list[str] | None = None) -> int:
             print(failed, file=sys.stderr)
             return 1
         return 0
+    if args.job == "restore" and args.root and args.output:
+        restore_metrics(build_session(app_name="tickflow-restore"), args.root, args.output)
+        return 0
+    if args.job == "consume" and args.root and args.output:
+        start_consumer(build_session(app_name="tickflow-consume"), args.root, args.output, args.brokers, args.once).awaitTermination()
+        return 0
+    if args.job == "produce" and args.root and args.output and args.checkpoint:
+        w = Warehouse(build_session(app_name="tickflow-produce"), args.root)
+        start_producer(w.spark, w.path("quote_polls"), w.universe(), args.output, args.checkpoint, args.brokers, args.once).awaitTermination()
+        return 0
     if args.list or not args.job:
         for name, fn in sorted(registry.items()):
             print(f"{name}: {(fn.__doc__ or '').strip().splitlines()[0]}")

@@ -75,7 +75,8 @@ def metric_id(epoch_id: Column | int) -> Column:
     """
     epoch = epoch_id if isinstance(epoch_id, Column) else F.lit(int(epoch_id))
     bucket = F.pmod(F.xxhash64("window_start", "symbol"), F.lit(1 << 15))
-    place = F.row_number().over(Window.partitionBy(bucket).orderBy("window_start", "symbol")) - 1
+    group = [epoch_id, bucket] if isinstance(epoch_id, Column) else [bucket]
+    place = F.row_number().over(Window.partitionBy(*group).orderBy("window_start", "symbol")) - 1
     whole = F.shiftleft(epoch.cast("long"), 35) + F.shiftleft(bucket, 20) + place
     return F.when(place < 1 << 20, whole).otherwise(F.raise_error(F.lit("more bars in one epoch than it has ids for")).cast("long"))
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tickflow.functions.text import partition_key, to_json_records, ts_literal
 from tickflow.operators import bars as bar_ops
-from tickflow.operators import models, prices, quality, ticks
+from tickflow.operators import latency, models, prices, quality, returns, ticks
 from tickflow.plans.warehouse import EVALUATION_TIME, FIRST_DAY, LAST_DAY, MERGE_CUTOFF, Warehouse
 from tickflow.schemas import GATE_REPORT, METRICS, METRICS_FIELDS, SUITE_REPORT
 from tickflow.sources import tables
@@ -107,6 +107,22 @@ def minute_prices(spark: SparkSession, root: str, first_day: date = FIRST_DAY, l
     return prices.filled_minutes(ticks.parse_ticks(w.envelopes(), keep=("topic", "partition", "offset")), w.universe(), first_day, last_day)
 
 
+def symbol_correlations(spark: SparkSession, root: str, first_day: date = FIRST_DAY, last_day: date = LAST_DAY) -> DataFrame:
+    """How the minute returns of every two active symbols move together."""
+    stored = f"{Warehouse(spark, root).output('returns')}/minute_returns"
+    returns.minute_returns(minute_prices(spark, root, first_day, last_day)).write.parquet(stored)
+    return returns.symbol_correlation(spark.read.parquet(stored))
+
+
+def feed_latency(spark: SparkSession, root: str) -> DataFrame:
+    """How long ticks took from quote to broker, per day and week, from stored daily summaries."""
+    w = Warehouse(spark, root)
+    summary = latency.latency_summary(ticks.parse_ticks(w.envelopes(), keep=("topic", "partition", "offset")))
+    table = tables.VersionedTable(spark, f"{w.output('latency')}/daily_latency", summary.schema)
+    table.replace(summary)
+    return latency.latency_report(table.read())
+
+
 def implausible_prices(spark: SparkSession, root: str) -> DataFrame:
     """Stored bars with a price far from their symbol's last week, written to their own table and read back."""
     w = Warehouse(spark, root)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.functions.text import JSON_OPTIONS, iso_text, key_for, ts_literal, with_iso_timestamps
+from tickflow.operators.bars import to_metrics
 from tickflow.operators.models import export_records, order_export, recent_metrics
 from tickflow.schemas import BAR, DAILY, METRICS, METRICS_FIELDS
 from tickflow.sources import fs
@@ -80,12 +81,32 @@ def archive_batch(bars: DataFrame, root: str, epoch_id: int, written_at: datetim
     return write_json_lines(bars, path)
 
 
-def read_archive(spark: SparkSession, path: str) -> DataFrame:
+def read_archive(spark: SparkSession, path: str, **options: str) -> DataFrame:
     """Read archived bars back, window bounds as the ISO text that was written."""
     schema = ", ".join(
         f"{f.name} {'string' if f.name in ('window_start', 'window_end') else f.dataType.simpleString()}"
         for f in BAR.fields)
-    return spark.read.schema(schema).json(path)
+    return spark.read.schema(schema).options(**options).json(path)
+
+
+def restore_metrics(spark: SparkSession, archive_root: str, target: str) -> str:
+    """Rebuild the fact table at ``target`` from every archived micro-batch under ``archive_root``.
+
+    Needs neither the topic nor what is left of the lost table. One fact row per
+    archived bar, with the id it had; ``processed_at`` is the day of the archive's folder plus
+    the epoch in microseconds, as bars don't hold their time of writing. Each epoch gets its
+    own partition and replaces the one that is there, so a second restore adds nothing
+    and the consumer can go on with the same table. Partitions of epochs that the archive
+    doesn't have stay as they are.
+    """
+    bars = read_archive(spark, _join(archive_root, "raw"), recursiveFileLookup="true").select("*", F.col("_metadata.file_path").alias("file"))
+    place = lambda group: F.regexp_extract("file", r"/raw/(\d+/\d+/\d+)/epoch=(\d+)/[^/]*$", group)
+    dated = bars.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in BAR.fields], F.to_timestamp(place(1), "yyyy/MM/dd").alias("day"), place(2).cast("long").alias("epoch"))
+    facts = to_metrics(dated, F.timestamp_micros(F.unix_micros("day") + F.col("epoch")), F.col("epoch"))
+    # Ids begin with the epoch. Rebalancing gives small epochs one file each and large ones several.
+    whole = facts.withColumn("epoch", F.shiftright("id", 35)).hint("rebalance", F.col("epoch"))
+    whole.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(target)
+    return target
 
 
 EXPORT_SCHEMA = ("symbol string, price double, previous_close double, change_pct double, "
