@@ -4,12 +4,14 @@
 
 from __future__ import annotations
 
+import json
+import os
 from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
 from tickflow.operators.bars import to_metrics
-from tickflow.schemas import BAR, DAILY, METRICS
+from tickflow.schemas import BAR, DAILY, EXPORT_FIELDS, METRICS
 from tickflow.sources import fs, tables
 
 WHEN = datetime(2026, 3, 27, 22, 0)
@@ -75,3 +77,19 @@ def test_reports_and_snapshot_paths(spark, scratch):
                                       ("Z", "z", "x", False)], "symbol string, company_name string, sector string, active boolean")
     snap = tables.symbol_snapshot(universe, WHEN).first()
     assert list(snap.symbols) == ["A", "B"] and snap.updated == "2026-03-27T22:00:00"
+
+
+def test_many_exports_in_one_job(spark, scratch):
+    # Made-up rows for two days, dealt over several files in no order.
+    start = datetime(2026, 3, 2)
+    rows = [(f"processed/2026/03/0{3 + k % 2}", "AB"[k % 3 % 2], float(k), start + timedelta(minutes=k * 37 % 101) if k else None) for k in range(300)]
+    table = spark.createDataFrame(rows, "export_key string, symbol string, price double, event_time timestamp").repartition(7)
+    whole = table.select("*", *[F.lit(None).cast(METRICS[c].dataType).alias(c) for c in EXPORT_FIELDS if c not in table.columns])
+    keys = tables.export_days(whole, scratch)
+    assert keys == ["processed/2026/03/03", "processed/2026/03/04"]
+    for key in keys:
+        folder = f"{scratch}/{key}".removeprefix("file:")
+        written = [json.loads(line) for name in sorted(os.listdir(folder)) if name.startswith("part-") for line in open(f"{folder}/{name}", encoding="utf-8")]
+        found = [(r["event_time"] or "9", r["symbol"]) for r in written]
+        assert found == sorted(found) and list(written[0]) == EXPORT_FIELDS
+        assert sorted(r["price"] for r in written) == sorted(price for k, _, price, _ in rows if k == key)

@@ -158,16 +158,19 @@ SESSION_CLOSE_MINUTE = 20 * 60       # 20:00 UTC
 
 def session_gaps(metrics: DataFrame, universe: DataFrame, open_minute: int = SESSION_OPEN_MINUTE,
                  close_minute: int = SESSION_CLOSE_MINUTE) -> DataFrame:
+    """The :func:`session_days` of all symbols :func:`with_silent_days`; store the first where the fact table is large."""
+    return with_silent_days(session_days(metrics, open_minute, close_minute), universe, open_minute, close_minute)
+
+
+def session_days(metrics: DataFrame, open_minute: int = SESSION_OPEN_MINUTE, close_minute: int = SESSION_CLOSE_MINUTE) -> DataFrame:
     """Per (symbol, UTC day): session minutes with a stored bar and the longest run without one.
 
     The session is ``[open_minute, close_minute)`` minutes after midnight UTC
     (13:30 to 20:00 by default, 390 minutes). Only fact rows with a symbol and
     an event time inside the session count; repeated snapshots of a minute
     count once. ``longest_gap_minutes`` includes the stretches before the first
-    and after the last bar of the session. On a day on which any symbol has a
-    session bar, each active symbol of ``universe`` without one is listed as well,
-    with the whole session missing. Windows are partitioned by (symbol, day), so
-    no partition exceeds one session's minutes.
+    and after the last bar of the session. Windows are partitioned by
+    (symbol, day), so no partition exceeds one session's minutes.
     """
     minute_of_day = F.hour("event_time") * 60 + F.minute("event_time")
     minutes = (metrics.filter(F.col("symbol").isNotNull())
@@ -184,13 +187,17 @@ def session_gaps(metrics: DataFrame, universe: DataFrame, open_minute: int = SES
         F.max("_m").alias("_last"),
     )
     tail = F.lit(close_minute - 1) - F.col("_last")
-    found = per_day.select(
+    return per_day.select(
         "symbol", "trade_date", "bar_minutes",
         (F.lit(close_minute - open_minute) - F.col("bar_minutes")).alias("missing_minutes"),
         F.greatest(F.col("_inner"), tail).cast("long").alias("longest_gap_minutes"),
         (F.col("trade_date") + F.make_dt_interval(mins=F.col("_first"))).alias("first_bar"),
         (F.col("trade_date") + F.make_dt_interval(mins=F.col("_last"))).alias("last_bar"),
     )
+
+
+def with_silent_days(found: DataFrame, universe: DataFrame, open_minute: int = SESSION_OPEN_MINUTE, close_minute: int = SESSION_CLOSE_MINUTE) -> DataFrame:
+    """``found`` session days and, where any symbol has one, those of active symbols without a bar, with the whole session missing."""
     first, last = found.agg(F.min(F.to_date("trade_date")), F.max(F.to_date("trade_date"))).first()
     if first is None:
         return found

@@ -9,7 +9,6 @@ root and return what they wrote, read back.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,7 +81,12 @@ def quarantine_ticks(spark: SparkSession, root: str) -> DataFrame:
 
 def late_tick_report(spark: SparkSession, root: str) -> DataFrame:
     """Ticks a 30-second watermark may drop, with how far behind they arrived."""
-    return ticks.late_ticks(ticks.parse_ticks(Warehouse(spark, root).envelopes(), keep=("topic", "partition", "offset")))
+    w = Warehouse(spark, root)
+    # The report reads the ticks three times, so the topic is parsed once into a narrow table.
+    timed = f"{w.output('late-ticks')}/timed_ticks"
+    parsed = ticks.parse_ticks(w.envelopes(), keep=("topic", "partition", "offset")).filter(F.col("event_time").isNotNull())
+    parsed.select("topic", "partition", "offset", "symbol", "event_time", "kafka_ts").write.parquet(timed)
+    return ticks.late_ticks(spark.read.parquet(timed))
 
 
 def redeliveries(spark: SparkSession, root: str) -> DataFrame:
@@ -276,8 +280,7 @@ def export_backfill(spark: SparkSession, root: str) -> DataFrame:
     or the next, so the rows are joined to runs on those two candidate days
     (an equi-join) and then filtered exactly, instead of pairing every row
     with every run. The whole backfill is written once as a table partitioned
-    by export day; each day's folder then receives that day's latest run, read
-    from its own partition alone.
+    by export day; one more job writes each day's latest run to the day's folder.
     """
     w = Warehouse(spark, root)
     out = w.output("export-backfill")
@@ -297,16 +300,8 @@ def export_backfill(spark: SparkSession, root: str) -> DataFrame:
     log = f"{out}/backfill"
     rows.write.partitionBy("export_key").parquet(log)
     stored = spark.read.schema(rows.schema).parquet(log).select(*rows.columns)
-    latest = (stored.groupBy("export_key").agg(F.max_by("run_key", F.struct("as_of", "run_key")).alias("run_key")))
-    days = latest.collect()  # one small row per export day
-
-    def write_day(row) -> None:
-        day = stored.filter((F.col("export_key") == row["export_key"]) & (F.col("run_key") == row["run_key"]))
-        tables.write_json_lines(models.export_records(models.order_export(day)), f"{out}/{row['export_key']}")
-
-    # the day folders are independent Spark jobs; submit them concurrently
-    with ThreadPoolExecutor(max_workers=max(1, min(8, len(days)))) as pool:
-        list(pool.map(write_day, days))
+    latest = stored.groupBy("export_key").agg(F.max_by("run_key", F.struct("as_of", "run_key")).alias("run_key"))
+    tables.export_days(stored.join(latest, ["export_key", "run_key"], "left_semi"), out)
     return stored.drop("as_of")
 
 
@@ -430,4 +425,7 @@ def symbol_freshness(spark: SparkSession, root: str, as_of: datetime = EVALUATIO
 def trading_session_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Per symbol and day: session minutes with a stored bar, missing minutes and the longest gap."""
     w = Warehouse(spark, root)
-    return models.session_gaps(w.metrics(), w.universe())
+    # Stored, as it is read again to find the days on which a symbol was silent.
+    found = f"{w.output('session-gaps')}/session_days"
+    models.session_days(w.metrics()).write.parquet(found)
+    return models.with_silent_days(spark.read.parquet(found), w.universe())

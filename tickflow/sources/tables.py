@@ -8,6 +8,7 @@ so a replayed batch or a rerun on the same day lands once.
 from __future__ import annotations
 
 from datetime import datetime
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -125,6 +126,22 @@ def export_recent(metrics: DataFrame, root: str, as_of: datetime, hours: int = 2
     return path
 
 
+def export_days(rows: DataFrame, root: str) -> list[str]:
+    """Write many exports in one job, each to the folder under ``root`` that its ``export_key`` names.
+
+    Rows are ordered as in :func:`export_recent`. ``root`` must not hold these
+    folders yet. Returns their names.
+    """
+    spark, staged = rows.sparkSession, _join(root, "_days")
+    ordered = rows.orderBy("export_key", F.col("event_time").asc_nulls_last(), F.col("symbol").asc_nulls_last())
+    export_records(ordered, "export_key").write.partitionBy("export_key").options(**JSON_OPTIONS).json(staged)
+    days = [name for name in fs.list_names(spark, staged) if name.startswith("export_key=")]
+    keys = [unquote(name.removeprefix("export_key=")) for name in days]
+    for name, key in zip(days, keys):
+        fs.move(spark, f"{staged}/{name}", _join(root, key))
+    return sorted(keys)
+
+
 def read_export(spark: SparkSession, path: str) -> DataFrame:
     """An export read back, in export order."""
     df = spark.read.schema(EXPORT_SCHEMA).json(path)
