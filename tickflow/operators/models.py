@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickflow.functions.numeric import ExactMean, exact_mean_aggregate, nan_to_null, round_decimal_text
+from tickflow.functions.numeric import ExactMean, add_mean_inputs, exact_mean_aggregate, finish_means, mean_partials, nan_to_null, round_decimal_text
 from tickflow.functions.text import iso_text, partition_key, ts_literal
 from tickflow.schemas import DAILY_FIELDS, EXPORT_FIELDS, METRICS_FIELDS
 
@@ -240,3 +240,21 @@ def sector_daily(mart: DataFrame, universe: DataFrame) -> DataFrame:
     report = exact_mean_aggregate(mart.select("symbol", "trade_date", change.alias("_change")).join(sectors, "symbol"), ["sector", "trade_date"], [ExactMean("avg_change_pct", F.col("_change"), 4)],
                                   [F.count(F.lit(1)).alias("symbols"), F.count_if(F.col("_change") > 0).alias("advancers"), F.count_if(F.col("_change") < 0).alias("decliners")])
     return report.select("sector", "trade_date", "symbols", "advancers", "decliners", "avg_change_pct")
+
+
+def sector_rollup(metrics: DataFrame, universe: DataFrame) -> DataFrame:
+    """Bars, risers, fallers and their mean change for each sector's days and months, each sector and all sectors, in one pass.
+
+    Counts the latest snapshot of each minute of active symbols. The means are exact at
+    every level, not means of means, and rounded to 4 places; null changes are left
+    out. ``period_start`` is null for levels without a period, ``sector`` for the total.
+    """
+    sectors = universe.filter(F.col("active") & F.col("symbol").isNotNull()).select("symbol", "sector").distinct()
+    bars = latest_snapshots(metrics.filter(F.col("symbol").isNotNull())).join(sectors, "symbol")
+    means = [ExactMean("avg_change_pct", F.col("change_pct"), 4)]
+    periods = {p: F.date_trunc(p, "event_time") for p in ("month", "day")}
+    change = F.when(~F.isnan("change_pct"), F.col("change_pct"))
+    levels = (add_mean_inputs(bars.withColumns(periods), means).rollup("sector", "month", "day")
+              .agg(*mean_partials(means), F.grouping_id().alias("_id"), F.count("*").alias("bars"), F.count_if(change > 0).alias("risers"), F.count_if(change < 0).alias("fallers")))
+    level = F.when(F.col("_id") == 0, "day").when(F.col("_id") == 1, "month").when(F.col("_id") == 3, "sector").otherwise("total")
+    return finish_means(levels, means).select(level.alias("level"), "sector", F.coalesce("day", "month").alias("period_start"), "bars", "risers", "fallers", "avg_change_pct")

@@ -218,6 +218,12 @@ def sector_report(spark: SparkSession, root: str) -> DataFrame:
     return models.sector_daily(spark.table("mart_symbol_daily"), Warehouse(spark, root).universe())
 
 
+def sector_levels(spark: SparkSession, root: str) -> DataFrame:
+    """Bars and exact mean change per sector and day, month and in all, from the fact table."""
+    w = Warehouse(spark, root)
+    return models.sector_rollup(w.metrics(), w.universe())
+
+
 def incremental_mart(spark: SparkSession, root: str, cutoff: datetime = MERGE_CUTOFF) -> DataFrame:
     """Build the mart from rows processed before ``cutoff``, then merge in the rest.
 
