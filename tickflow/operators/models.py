@@ -253,7 +253,7 @@ def sector_rollup(metrics: DataFrame, universe: DataFrame) -> DataFrame:
     bars = latest_snapshots(metrics.filter(F.col("symbol").isNotNull())).join(sectors, "symbol")
     means = [ExactMean("avg_change_pct", F.col("change_pct"), 4)]
     periods = {p: F.date_trunc(p, "event_time") for p in ("month", "day")}
-    change = F.when(~F.isnan("change_pct"), F.col("change_pct"))
+    change = nan_to_null(F.col("change_pct"))
     levels = (add_mean_inputs(bars.withColumns(periods), means).rollup("sector", "month", "day")
               .agg(*mean_partials(means), F.grouping_id().alias("_id"), F.count("*").alias("bars"), F.count_if(change > 0).alias("risers"), F.count_if(change < 0).alias("fallers")))
     level = F.when(F.col("_id") == 0, "day").when(F.col("_id") == 1, "month").when(F.col("_id") == 3, "sector").otherwise("total")
