@@ -67,3 +67,4 @@ def test_corrected_bars_count_each_record_once(spark):
                                     "symbol string, price double, previous_close double, change_pct double, volume long, market_cap long, event_time timestamp, topic string, partition int, offset long")
     bar = corrected_bars(records).first()
     assert (bar.event_count, bar.avg_price) == (3, 2.0)
+    assert "SortAggregate" not in corrected_bars(records)._jdf.queryExecution().toString()  # the whole topic is never sorted

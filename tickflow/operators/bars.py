@@ -111,6 +111,11 @@ def corrected_bars(ticks: DataFrame, duration: str = "1 minute") -> DataFrame:
 
     ``ticks`` carry their record's ``topic``, ``partition`` and ``offset``. A
     stream drops ticks that arrive after their window has closed and counts a
-    redelivered record again; these bars do neither.
+    redelivered record again; these bars do neither. Copies of a record hold the
+    same tick, so its symbol and time can be keys beside the record's identity: only
+    numbers are left to carry, and Spark hashes the topic instead of sorting it.
     """
-    return minute_bars(ticks.dropDuplicates(["topic", "partition", "offset"]), duration)
+    measures = ["price", "previous_close", "change_pct", "volume", "market_cap"]
+    once = (ticks.filter(F.col("event_time").isNotNull()).groupBy("topic", "partition", "offset", "symbol", "event_time")
+            .agg(*[F.first(c).alias(c) for c in measures]))
+    return minute_bars(once, duration)
