@@ -80,6 +80,23 @@ def test_near_duplicates_match_brute_force(spark):
     assert {i: r.n_shingles for i, r in found.items()} == {i: len(s) for i, s in sets.items()}
 
 
+def test_a_group_of_near_copies_makes_few_pairs(spark, monkeypatch):
+    # Made-up texts: copies of one page that differ in two words each.
+    page = [f"w{k}" for k in range(120)]
+    rows = [(i, " ".join([f"a{i}", *page[1:60], f"b{i}", *page[61:]])) for i in range(300)]
+    made = {}
+
+    def counted(df, label, keep=near_dedup.stored):
+        kept = keep(df, label)
+        made[label] = made.get(label, 0) + (kept.count() if label.endswith("-pairs") else 0)
+        return kept
+
+    monkeypatch.setattr(near_dedup, "stored", counted)
+    found = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.component_id for r in found} == {0}
+    assert sum(made.values()) <= 2 * len(rows)
+
+
 def test_texts_of_one_template_do_not_meet(spark):
     """Sets of 100 shingles that share 80 are never similar enough; one that shares more meets those that it can reach."""
     rows = [(1, k, 100 + k % 3, k, 80, 0) for k in range(300)] + [(1, 300, 90, 300, 90, 0), (1, 301, 95, 301, 95, 0)]

@@ -9,9 +9,9 @@ full sets were compared.
 No group is compared pair by pair:
 
 1. Documents with equal sets are one from the start, however many there are.
-2. In each bucket, all members are compared with a few hubs. Links then give
-   components. A bucket inside one component needs nothing more, since further
-   links can't change the result.
+2. Each document is compared with one hub of its buckets, then with their other
+   hubs outside its component so far. A bucket inside one component needs nothing
+   more, since further links can't change the result.
 3. Documents in buckets that still touch several components are looked at by
    their rarest shingles. Sets that are similar enough share one of them, so a
    passage that many texts quote brings no texts together that differ otherwise,
@@ -230,11 +230,17 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75, id_col:
     def pair(other: str) -> list[Column]:
         return [F.least("id", other).alias("a"), F.greatest("id", other).alias("b")]
 
-    # Near copies share most of their buckets, so a document's hubs are gathered before they become pairs.
-    hubs = members.join(crowded, "band").groupBy("id").agg(F.collect_set(F.array("h0", "h1", "h2", "h3")).alias("hubs"))
-    hubs = hubs.select("id", F.explode(F.array_distinct(F.flatten("hubs"))).alias("hub")).filter("id <> hub")
-    pairs = measured(hubs.select(*pair("hub")).distinct(), "hub-pairs")
-    links = linked(pairs, "hub-links")
+    # Near copies share most of their buckets. One hub a document joins nearly all of them, so the others are only
+    # asked about documents that are still in another group than the hub. A document's hubs are gathered before they become pairs.
+    hubs = stored(members.join(crowded, "band").groupBy("id").agg(F.min("h0").alias("first_hub"), F.collect_set(F.array("h0", "h1", "h2", "h3")).alias("hubs")), "hubs")
+    first = measured(hubs.filter("id <> first_hub").select(*pair("first_hub")), "first-pairs")
+    links = linked(first, "first-links")
+    begun = stored(hubs.select("id").join(connected(links), "id", "left").select("id", F.coalesce("component", "id").alias("component")), "begun")
+    apart = begun.select(F.col("id").alias("hub"), F.col("component").alias("hub_component"))
+    others = hubs.join(begun, "id").select("id", "first_hub", "component", F.explode(F.array_distinct(F.flatten("hubs"))).alias("hub")).filter("hub <> first_hub and hub <> id")
+    others = others.join(apart.hint("merge"), "hub").filter("component <> hub_component").select(*pair("hub")).distinct()
+    others = measured(others, "hub-pairs")
+    links, pairs = links.union(linked(others, "hub-links")), first.union(others)
     groups = connected(links)
 
     # Members of all crowded buckets with their group so far.
