@@ -200,3 +200,13 @@ def test_daily_ohlc_counts_a_record_once_and_skips_simulated_ticks(spark):
     parsed = ticks.parse_ticks(df.union(df), keep=("topic", "partition", "offset"))
     row = ticks.daily_ohlc(parsed).collect()
     assert [tuple(r)[2:] for r in row] == [(9.0, 9.0, 1.0, 1.0, 3)]
+
+
+def test_text_fields_are_parsed_as_text_and_others_told_apart(spark):
+    """Values made up so that text and other types look alike."""
+    values = ['{"symbol":"5","source":5}', '{"symbol":"[1]","source":[1]}', '{"extra":{"symbol":"x"},"price":NaN,"symbol":1e5,"source":"NaN, 7"}', '{"symbol":5,"symbol":"5"}', '{"symbol":"5","symbol":5}', '{"symbol":"","source":" "}']
+    parsed = ticks.parse_ticks(envelopes(spark, values), keep=("offset",))
+    rows = parsed.orderBy("offset").collect()
+    assert [(r.symbol, r.source) for r in rows] == [("5", None), ("[1]", None), (None, "NaN, 7"), ("5", None), (None, None), ("", " ")]
+    # A variant for each text field of every record took a third of the parsing time.
+    assert "StructField(symbol,VariantType" not in parsed._jdf.queryExecution().optimizedPlan().toString()
