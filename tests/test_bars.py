@@ -68,3 +68,13 @@ def test_corrected_bars_count_each_record_once(spark):
     bar = corrected_bars(records).first()
     assert (bar.event_count, bar.avg_price) == (3, 2.0)
     assert "SortAggregate" not in corrected_bars(records)._jdf.queryExecution().toString()  # the whole topic is never sorted
+
+
+def test_code_of_bars_compiles(spark):
+    """Without the fallback, a plan whose generated code is too long fails instead of compiling in vain at each micro-batch."""
+    spark.conf.set("spark.sql.codegen.fallback", "false")
+    try:
+        bar = minute_bars(ticks(spark, [("A", 1.005, 7, datetime(2026, 3, 2))])).first()
+    finally:
+        spark.conf.unset("spark.sql.codegen.fallback")
+    assert (bar.avg_price, bar.total_volume) == (1.01, 7.0)
